@@ -191,3 +191,20 @@ def gold_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# Landing listing and incremental refresh ---------------------------------------------------
+
+
+def csv_header_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's header against the most common header of the folder."""
+    from emberline.sources.landing import check_headers
+    return check_headers(input_table(spark, tables_dir, "landing_files"))
+
+
+def incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the landed files one at a time into empty stored tables; the final typed table."""
+    from emberline.plans.incremental import file_names, fold_files
+    raw = _raw(spark, tables_dir)
+    silver, _ = fold_files(spark, raw, scratch_path(spark, "incremental"), file_names(raw))
+    return silver

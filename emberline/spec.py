@@ -25,6 +25,24 @@ RAW_COLUMNS: tuple[str, ...] = (
     "number_of_sprinkler_heads_operating", "point", "data_as_of",
 )
 
+# The header line of a conforming landed CSV file, names in CSV order.
+CSV_HEADER: tuple[str, ...] = (
+    "ID", "Incident Number", "Exposure Number", "Address", "Incident Date",
+    "Call Number", "Alarm DtTm", "Arrival DtTm", "Close DtTm", "City",
+    "zipcode", "Battalion", "Station Area", "Box", "Suppression Units",
+    "Suppression Personnel", "EMS Units", "EMS Personnel", "Other Units",
+    "Other Personnel", "First Unit On Scene", "Estimated Property Loss",
+    "Estimated Contents Loss", "Fire Fatalities", "Fire Injuries",
+    "Civilian Fatalities", "Civilian Injuries", "Number of Alarms",
+    "Primary Situation", "Mutual Aid", "Action Taken Primary", "Property Use",
+    "Supervisor District", "neighborhood_district", "Floor of Fire Origin",
+    "Number of floors with minimum damage",
+    "Number of floors with significant damage",
+    "Number of floors with heavy damage",
+    "Number of floors with extreme damage",
+    "Number of Sprinkler Heads Operating", "point", "data_as_of",
+)
+
 # Target type of each typed column; every other column stays cleaned text.
 TYPE_MAP: dict[str, str] = {
     "id": "bigint",
