@@ -208,3 +208,50 @@ def incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     silver, _ = fold_files(spark, raw, scratch_path(spark, "incremental"), file_names(raw))
     return silver
+
+
+# Estimates, samples and models -------------------------------------------------------------
+
+
+def approx_distinct_ids_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.approx import approx_distinct_ids_by_month
+    return approx_distinct_ids_by_month(_typed(spark, tables_dir))
+
+
+def approx_loss_quantiles_by_district_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.approx import approx_loss_quantiles_by_district
+    return approx_loss_quantiles_by_district(_silver(spark, tables_dir))
+
+
+def approx_top_districts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.approx import heavy_districts
+    return heavy_districts(_silver(spark, tables_dir))
+
+
+def review_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.approx import review_sample
+    return review_sample(_raw(spark, tables_dir))
+
+
+def incident_link_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.graph import incident_links
+    return incident_links(_silver(spark, tables_dir))
+
+
+def battalion_imputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict missing battalions; the model and its held-out accuracy are stored with the run."""
+    from emberline.operators.impute import impute_battalion
+    run = scratch_path(spark, "battalion-model")
+    predictions, accuracy = impute_battalion(_silver(spark, tables_dir), f"{run}/model")
+    publish(accuracy, f"{run}/accuracy")
+    return predictions
+
+
+def loss_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.anomalies import loss_anomaly_flags
+    return loss_anomaly_flags(_silver(spark, tables_dir))
+
+
+def near_duplicate_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.matching import near_duplicates
+    return near_duplicates(_raw(spark, tables_dir))
