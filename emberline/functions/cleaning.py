@@ -9,6 +9,7 @@ a regular expression.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -30,13 +31,30 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing U+0020 spaces only (tabs are kept)."""
-    return F.btrim(_col(c), F.lit(" "))
+    """Remove leading and trailing U+0020 spaces only (tabs are kept).
+
+    Most values carry no padding, so the trim (which copies the value) runs
+    only when the value starts or ends with a space.
+    """
+    col = _col(c)
+    padded = col.startswith(" ") | col.endswith(" ")
+    return F.when(padded, F.btrim(col, F.lit(" "))).otherwise(col)
+
+
+def placeholder_pattern(tokens: Iterable[str] = NULL_TOKENS) -> str:
+    """One anchored pattern: optional spaces, a token (or nothing), optional spaces."""
+    alternatives = "|".join(r"\Q" + t + r"\E" for t in tokens if t)
+    empty = "?" if "" in tokens else ""
+    return f"^ *(?:{alternatives}){empty} *$"
 
 
 def is_placeholder(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """True when a non-null value is one of the missing-value tokens."""
-    return strip_spaces(c).isin(list(tokens))
+    """True when a non-null value, stripped of spaces, is one of the missing-value tokens.
+
+    A single compiled pattern keeps the generated code small, so a projection
+    over dozens of columns stays inside whole-stage code generation.
+    """
+    return _col(c).rlike(placeholder_pattern(tuple(tokens)))
 
 
 def standardize_nulls(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -45,6 +63,14 @@ def standardize_nulls(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> C
     return F.when(~is_placeholder(col, tokens), col)
 
 
+def tokens_readable_as(type_name: str, tokens: Iterable[str] = NULL_TOKENS) -> bool:
+    """Whether any placeholder would read as a value of ``type_name``."""
+    pattern = {"bigint": BIGINT_PATTERN, "double": DOUBLE_PATTERN, "date": DATE_PATTERN}.get(type_name)
+    if pattern is None:
+        return True
+    return any(re.search(pattern, t) for t in tokens)
+
+
 def try_bigint(c: str | Column) -> Column:
     """64-bit integer from text with an optional sign and ASCII digits, else null."""
     col = _col(c)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.cleaning import default_key, standardize_nulls, typed_value
+from emberline.functions.cleaning import default_key, standardize_nulls, tokens_readable_as, typed_value
 from emberline.spec import INCIDENTS, FeedSpec
 
 
@@ -13,8 +13,14 @@ def conformed_columns(spec: FeedSpec = INCIDENTS) -> list[Column]:
     """One expression per raw column, cleaned and typed, in raw order."""
     exprs = []
     for name in spec.raw_columns:
-        cleaned = standardize_nulls(F.col(name), spec.null_tokens)
-        value = typed_value(cleaned, spec.type_map.get(name, "string"), spec.date_format)
+        type_name = spec.type_map.get(name, "string")
+        # A placeholder can only survive a strict cast if it reads as the
+        # type; when none does, the cast alone already gives null for it.
+        if tokens_readable_as(type_name, spec.null_tokens):
+            cleaned = standardize_nulls(F.col(name), spec.null_tokens)
+        else:
+            cleaned = F.col(name)
+        value = typed_value(cleaned, type_name, spec.date_format)
         if name == spec.key and spec.invalid_key is not None:
             value = default_key(value, spec.invalid_key)
         exprs.append(value.alias(name))
