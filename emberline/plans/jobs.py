@@ -15,11 +15,11 @@ from emberline.operators.aggregate import totals_by_month_district
 from emberline.operators.conform import conform_schema
 from emberline.plans.merges import merge_gold, merge_silver
 from emberline.plans.refresh import build_silver, gold_long, refresh_all, split_gold
-from emberline.sources.tables import input_table, publish, scratch_path
+from emberline.sources.tables import input_table, publish, raw_table, scratch_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return input_table(spark, tables_dir, "incident_rows")
+    return raw_table(spark, tables_dir)
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.operators.aggregate import measures
 from emberline.operators.conform import conform_schema
 from emberline.operators.dedup import drop_invalid_key, keep_latest
-from emberline.sources.tables import input_table, publish, scratch_path
+from emberline.sources.tables import publish, raw_table, scratch_path
 from emberline.spec import INCIDENTS, FeedSpec
 
 AUDIT_STAGES = ("raw", "typed", "invalid_id", "distinct_ids", "gold_time", "gold_district", "gold_battalion")
@@ -168,28 +168,28 @@ def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the typed incident table from all raw rows and store it."""
-    raw = input_table(spark, tables_dir, "incident_rows")
+    raw = raw_table(spark, tables_dir)
     return refresh_silver(raw, scratch_path(spark, "silver"))
 
 
 def silver_refresh_strict_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the typed table, dropping rows whose id is missing or unreadable."""
-    raw = input_table(spark, tables_dir, "incident_rows")
+    raw = raw_table(spark, tables_dir)
     return refresh_silver(raw, scratch_path(spark, "silver-strict"), strict_keys=True)
 
 
 def conform_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row cleaned and typed."""
-    return conform_schema(input_table(spark, tables_dir, "incident_rows"))
+    return conform_schema(raw_table(spark, tables_dir))
 
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the typed table, then the three stored aggregates; returns them in long form."""
-    raw = input_table(spark, tables_dir, "incident_rows")
+    raw = raw_table(spark, tables_dir)
     return refresh_all(raw, scratch_path(spark, "refresh")).gold_long
 
 
 def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of each stage, observed while the refresh writes its tables."""
-    raw = input_table(spark, tables_dir, "incident_rows")
+    raw = raw_table(spark, tables_dir)
     return audit_frame(spark, refresh_all(raw, scratch_path(spark, "audit")).counts)

@@ -24,6 +24,25 @@ def input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores.
+
+    A file stored as one row group is read by one task, which leaves the
+    per-row cleaning on a single core.  Only then are the rows dealt out
+    round-robin; a large input already has at least as many splits as cores
+    and is returned unchanged, with no shuffle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
+def raw_table(spark: SparkSession, tables_dir: str, name: str = "incident_rows") -> DataFrame:
+    """The raw incident rows of a folder, spread over the cores when the file is small."""
+    return spread(input_table(spark, tables_dir, name))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
