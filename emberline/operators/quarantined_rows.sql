@@ -29,7 +29,7 @@ FROM (
       OR (estimated_property_loss IS NOT NULL AND trim(estimated_property_loss, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(estimated_property_loss, ' *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *') AND TRY_CAST(trim(estimated_property_loss, ' ') AS DOUBLE) IS NOT NULL))
       OR (estimated_contents_loss IS NOT NULL AND trim(estimated_contents_loss, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(estimated_contents_loss, ' *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *') AND TRY_CAST(trim(estimated_contents_loss, ' ') AS DOUBLE) IS NOT NULL))
                 THEN 'bad_number' END
-         ], x -> x IS NOT NULL) AS reasons
+         ], lambda x: x IS NOT NULL) AS reasons
   FROM incident_rows
 )
 WHERE len(reasons) > 0

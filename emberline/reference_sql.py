@@ -16,8 +16,17 @@ SQL_FILES = {
     "typed_incident_rows": _HERE / "operators" / "typed_incident_rows.sql",
     "latest_incident_rows": _HERE / "plans" / "latest_incident_rows.sql",
     "incident_totals": _HERE / "plans" / "incident_totals.sql",
+    "invalid_id_values": _HERE / "operators" / "invalid_id_values.sql",
+    "null_token_counts": _HERE / "operators" / "null_token_counts.sql",
+    "exact_duplicate_rows": _HERE / "operators" / "exact_duplicate_rows.sql",
+    "stale_modified_files": _HERE / "operators" / "stale_modified_files.sql",
+    "quarantined_rows": _HERE / "operators" / "quarantined_rows.sql",
 }
 
+# Statements that read only the delivered tables.
+STANDALONE = ("invalid_id_values", "null_token_counts", "exact_duplicate_rows",
+              "stale_modified_files", "quarantined_rows")
+
 
 def sql_text(name: str) -> str:
     return SQL_FILES[name].read_text()
