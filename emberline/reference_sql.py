@@ -21,6 +21,9 @@ SQL_FILES = {
     "exact_duplicate_rows": _HERE / "operators" / "exact_duplicate_rows.sql",
     "stale_modified_files": _HERE / "operators" / "stale_modified_files.sql",
     "quarantined_rows": _HERE / "operators" / "quarantined_rows.sql",
+    "totals_by_month_district": _HERE / "operators" / "totals_by_month_district.sql",
+    "top_groups": _HERE / "operators" / "top_groups.sql",
+    "first_months": _HERE / "operators" / "first_months.sql",
 }
 
 # Statements that read only the delivered tables.
@@ -49,3 +52,14 @@ def latest_incident_rows() -> str:
 def incident_totals() -> str:
     return with_ctes("SELECT * FROM incident_totals", "typed_incident_rows", "latest_incident_rows",
                      "incident_totals")
+
+
+def on_latest(name: str) -> str:
+    """A statement over the typed table, with the typed table's statements before it."""
+    return with_ctes(f"SELECT * FROM {name}", "typed_incident_rows", "latest_incident_rows", name)
+
+
+def on_totals(name: str) -> str:
+    """A statement over the long-form totals, with the statements they need before it."""
+    return with_ctes(f"SELECT * FROM {name}", "typed_incident_rows", "latest_incident_rows",
+                     "incident_totals", name)

@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from emberline import reference_sql
-from emberline.operators import quality
+from emberline.operators import quality, reports
+from emberline.operators.aggregate import totals_by_month_district
+from emberline.plans.refresh import build_silver, gold_long, split_gold
 from emberline.sources.tables import input_table
 
 
@@ -44,3 +46,21 @@ def test_matches_sql(spark, odd, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
     want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.sql_text(name)})").fetchall()
     assert bag(got.collect()) == bag(want)
+
+
+REPORTS = {
+    "totals_by_month_district": (lambda raw: totals_by_month_district(build_silver(raw)), reference_sql.on_latest),
+    "top_groups": (lambda raw: reports.top_groups(gold_long(build_silver(raw))), reference_sql.on_totals),
+    "first_months": (lambda raw: reports.first_months(split_gold(gold_long(build_silver(raw)))["month_totals"]),
+                     reference_sql.on_totals),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_match_sql(spark, odd, name):
+    build, compose = REPORTS[name]
+    got = build(input_table(spark, odd, "incident_rows"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW incident_rows AS SELECT * FROM '{odd}/incident_rows.parquet'")
+    want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({compose(name)})").fetchall()
+    assert bag(got.collect()) == bag(want)
