@@ -24,6 +24,7 @@ SQL_FILES = {
     "totals_by_month_district": _HERE / "operators" / "totals_by_month_district.sql",
     "top_groups": _HERE / "operators" / "top_groups.sql",
     "first_months": _HERE / "operators" / "first_months.sql",
+    "late_arrival_profile": _HERE / "operators" / "late_arrival_profile.sql",
 }
 
 # Statements that read only the delivered tables.
@@ -63,3 +64,8 @@ def on_totals(name: str) -> str:
     """A statement over the long-form totals, with the statements they need before it."""
     return with_ctes(f"SELECT * FROM {name}", "typed_incident_rows", "latest_incident_rows",
                      "incident_totals", name)
+
+
+def on_typed(name: str) -> str:
+    """A statement over the typed rows, with the typed rows' statement before it."""
+    return with_ctes(f"SELECT * FROM {name}", "typed_incident_rows", name)

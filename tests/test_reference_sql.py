@@ -64,3 +64,16 @@ def test_reports_match_sql(spark, odd, name):
     con.execute(f"CREATE VIEW incident_rows AS SELECT * FROM '{odd}/incident_rows.parquet'")
     want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({compose(name)})").fetchall()
     assert bag(got.collect()) == bag(want)
+
+
+def test_late_arrival_matches_sql(spark, odd):
+    from emberline.operators.conform import conform_schema
+    from emberline.operators.history import late_arrival_profile
+    raw = input_table(spark, odd, "incident_rows")
+    got = late_arrival_profile(conform_schema(raw), input_table(spark, odd, "landing_files"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("incident_rows", "landing_files"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
+    want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.on_typed('late_arrival_profile')})").fetchall()
+    assert bag(got.collect()) == bag(want)
