@@ -25,6 +25,7 @@ SQL_FILES = {
     "top_groups": _HERE / "operators" / "top_groups.sql",
     "first_months": _HERE / "operators" / "first_months.sql",
     "late_arrival_profile": _HERE / "operators" / "late_arrival_profile.sql",
+    "version_history": _HERE / "operators" / "version_history.sql",
 }
 
 # Statements that read only the delivered tables.

@@ -77,3 +77,13 @@ def test_late_arrival_matches_sql(spark, odd):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
     want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.on_typed('late_arrival_profile')})").fetchall()
     assert bag(got.collect()) == bag(want)
+
+
+def test_version_history_matches_sql(spark, odd):
+    from emberline.operators.conform import conform_schema
+    from emberline.operators.history import version_history
+    got = version_history(conform_schema(input_table(spark, odd, "incident_rows")))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW incident_rows AS SELECT * FROM '{odd}/incident_rows.parquet'")
+    want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.on_typed('version_history')})").fetchall()
+    assert bag(got.collect()) == bag(want)
