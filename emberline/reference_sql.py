@@ -26,6 +26,7 @@ SQL_FILES = {
     "first_months": _HERE / "operators" / "first_months.sql",
     "late_arrival_profile": _HERE / "operators" / "late_arrival_profile.sql",
     "version_history": _HERE / "operators" / "version_history.sql",
+    "silver_change_set": _HERE / "operators" / "silver_change_set.sql",
 }
 
 # Statements that read only the delivered tables.

@@ -87,3 +87,14 @@ def test_version_history_matches_sql(spark, odd):
     con.execute(f"CREATE VIEW incident_rows AS SELECT * FROM '{odd}/incident_rows.parquet'")
     want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({reference_sql.on_typed('version_history')})").fetchall()
     assert bag(got.collect()) == bag(want)
+
+
+def test_change_set_matches_sql(spark, odd):
+    from emberline.operators.compare import change_set
+    got = change_set(input_table(spark, odd, "incident_snapshot"),
+                     build_silver(input_table(spark, odd, "incident_rows")))
+    con = duckdb.connect()
+    for t in ("incident_rows", "incident_snapshot"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
+    want = con.sql(f"SELECT id, change, changed_columns FROM ({reference_sql.on_latest('silver_change_set')})").fetchall()
+    assert bag(got.collect()) == bag(want)
