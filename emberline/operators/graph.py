@@ -1,11 +1,11 @@
-"""Connected components of ids linked through shared values.
-
-Ids and the values they carry form a bipartite graph.  Labels start as the id
-itself and flow to the smallest label reachable: each round takes, per value,
-the smallest label of its ids, then, per id, the smallest label of its values.
-Both steps are aggregations with map-side combining, so a value shared by very
-many ids costs one partial minimum per task.  Rounds repeat until no label
-changes; lineage is cut with a checkpoint in the shared folder every round.
+"""Connected components by alternating stars.
+
+Every round rewires links towards the smallest node known nearby: first each
+node hands its larger neighbours to its smallest one, then its smaller
+neighbours.  Distances shrink by a constant factor, so the number of rounds
+grows with the logarithm of the longest chain.  Both steps are one minimum per
+node, combined before the shuffle, and one join against that one-row-per-node
+result, which Spark can split where a node has very many links.
 """
 
 from __future__ import annotations
@@ -13,34 +13,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import shared_dir
+from emberline.sources.tables import Scratch
 
 
-def components(edges: DataFrame, node: str = "id", value: str = "value",
-               max_rounds: int | None = None) -> DataFrame:
-    """``node``, ``component`` (smallest node in its group) and ``component_size``.
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # v > u and m <= u: v is handed over to m, and m keeps u through u's own pair.
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (smallest node reachable) for every node with a link.
 
-    ``edges`` holds (node, value) pairs; a node with a null value only is its
-    own component.  Runs until convergence unless ``max_rounds`` is given.
+    ``links`` holds undirected pairs in columns ``a`` and ``b``.  Pairs with a
+    null and links of a node to itself are ignored, and repeated pairs count
+    once; without links the result is empty.
     """
-    shared_dir(edges.sparkSession)
-    links = edges.where(F.col(value).isNotNull()).select(node, value).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    rounds = 0
+    scratch = Scratch(links.sparkSession, "links")
+    low, high = F.least(a, b), F.greatest(a, b)
+    edges = scratch.store(links.where(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")).distinct())
+    state = None
     while True:
-        value_label = links.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
-        proposed = links.join(value_label, value).groupBy(node).agg(F.min("vlabel").alias("plabel"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        # Settled once a round changes nothing; the sum of hashes stands for the whole set of links.
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+        state = now
+        before, edges = edges, scratch.store(_small_star(_large_star(edges)))
+        scratch.drop(before)
+    roots = edges.select(F.col("v").alias("node")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .unionByName(roots.select("node", F.col("node").alias("component")))
+
+
+def components(edges: DataFrame, node: str = "id", value: str = "value") -> DataFrame:
+    """``node``, ``component`` (smallest node in its group) and ``component_size``.
+
+    ``edges`` holds (node, value) pairs; nodes with an equal value belong
+    together, and a node with null values only is its own component.  Each
+    value links its nodes to the smallest of them, so a value carried by very
+    many nodes yields one link for each.
+    """
+    pairs = edges.where(F.col(value).isNotNull()).select(node, value)
+    least = pairs.groupBy(value).agg(F.min(node).alias("_least"))
+    found = link_components(pairs.join(least, value), node, "_least")
+    labels = edges.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left") \
+        .select(node, F.coalesce("component", node).alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(node, "component", "component_size")
 
 
 def incident_links(silver: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ reads the same table is safe.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,34 +27,23 @@ def input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores.
-
-    A file stored as one row group is read by one task, which leaves the
-    per-row cleaning on a single core.  Only then are the rows dealt out
-    round-robin; a large input already has at least as many splits as cores
-    and is returned unchanged, with no shuffle.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
-
-
 def raw_table(spark: SparkSession, tables_dir: str, name: str = "incident_rows") -> DataFrame:
-    """The raw incident rows of a folder, spread over the cores when the file is small."""
-    return spread(input_table(spark, tables_dir, name))
+    """The raw incident rows of a folder."""
+    return input_table(spark, tables_dir, name)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for intermediate tables and checkpoints.
+    """The folder for intermediate tables and checkpoints that all executors see.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run) is a private folder created and registered.
+    It is the session's ``spark.checkpoint.dir``.  A session on a local master
+    may name none and then gets a private folder; on a cluster a machine-local
+    folder would lose data, so the missing setting is an error there.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="emberline-")
         sc.setCheckpointDir(base)
     return base.rstrip("/")
@@ -62,6 +54,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/emberline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of every action inside the block as soon as it ends.
+
+    Jobs that write their intermediate results read those tables from then
+    on, never the shuffle files behind them.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+class Scratch:
+    """Intermediate tables of one run, written to the shared folder.
+
+    ``store`` writes a result and reads it back, which cuts its lineage and
+    survives the loss of executors.  ``drop`` removes tables that this object
+    wrote and nothing reads any more.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self.made: dict[int, str] = {}
+
+    def store(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        with freed_shuffles(self.spark):
+            df.write.partitionBy(*(partition_by or [])).parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self.made[id(out)] = path
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            p, fs = _fs(self.spark, self.made.pop(id(table)))
+            fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
