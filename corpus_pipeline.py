@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.llm import quality, simhash, tokens
+from emberline.llm import decontamination, mixing, quality, simhash, tokens
 from emberline.sources.tables import Scratch, input_table
 
 
@@ -21,6 +21,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return simhash.without_near_duplicates(docs)
 
 
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    return decontamination.without_leaks(docs, input_table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    return mixing.mixed_documents(docs)
+
+
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return tokens.tokenized(docs)
 
@@ -28,6 +36,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
+    ("benchmark leaks", benchmark_leaks),
+    ("source mix", source_mix),
     ("token ids", token_ids),
 ]
 

@@ -15,6 +15,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,67 +27,92 @@ from pyspark.sql import functions as F
 from emberline.operators.position import running_total
 from emberline.sources.tables import Scratch, input_table, scratch_path
 
-#: Words remembered by a task; beyond it the memory starts afresh.
+#: Words that a worker process remembers with their ids.
 MEMORY_WORDS = 500_000
+#: Documents encoded together.
+GROUP = 256
 END_ID = 2
 
 
+#: The byte-level alphabet: printable bytes stand for themselves, the others for code points from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class _Numbers(dict):
+    """Numbers words in the order of their first appearance."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        return n
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins words across it.
+    """Encodes texts with a byte-level tokenizer that folds case, drops white space and splits at punctuation.
 
-    Such a tokenizer gives each white-space separated word the same ids
-    wherever it stands, so every different word is encoded once.
+    Such a tokenizer gives a word the same ids wherever it stands, so each
+    different word is encoded once and remembered, up to ``MEMORY_WORDS``.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids = np.empty(0, np.int32)
-        self.start = np.zeros(1, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        ends = self.start[-1] + np.cumsum([len(x) for x in ids])
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, *[np.array(x, np.int32) for x in ids]])
-        self.start = np.concatenate([self.start, ends])
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        if not words:
-            return np.empty(0, np.int32)
-        if len(self.number) > MEMORY_WORDS:
-            self._forget()
-        number = self.number
-        if new := [w for w in dict.fromkeys(words) if w not in number]:
-            self._learn(new)
-        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        first, size = self.start[at], self.start[at + 1] - self.start[at]
-        before = np.cumsum(size) - size
-        return self.ids[np.arange(int(size.sum())) + np.repeat(first - before, size)]
+        self.number = _Numbers()
+        self.ids, self.start = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, word: bytes) -> list[int]:
+        """Ids of one word; letters, also before a full stop or comma, go straight to the vocabulary."""
+        text = word.decode("utf-8", "replace")
+        letters, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
+        if letters.isalpha() and "Σ" not in letters and is_normalized("NFC", letters):
+            if not letters.isascii():
+                letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            of = self.tokenizer.model.tokenize
+            return [t.id for t in of(letters)] + [t.id for t in (of(mark) if mark else ())]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the number of ids of each text."""
+        split = [t.lower().split() for t in texts]
+        number, known = self.number, len(self.number)
+        at = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        new = list(islice(reversed(number), len(number) - known))[::-1]
+        found = [self._encode(w) for w in new]
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        if len(number) <= MEMORY_WORDS:
+            self.ids, self.start = ids, start
+        else:
+            for word in new:
+                del number[word]
+        first, size = start[at], start[at + 1] - start[at]
+        ends = np.cumsum(size)
+        out = ids[np.arange(int(size.sum())) + np.repeat(first - (ends - size), size)]
+        return out, np.diff(np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, which later tasks go on using."""
+    return WordEncoder(path)
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``tokens`` (with the end id) of each document, in place."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = WordEncoder(tokenizer)
+        encode_texts = word_encoder(tokenizer)
         for batch in batches:
-            # Few documents at a time: a batch of very long texts stays small.
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                ids = [np.append(encode_text(t.as_py() or b""), np.int32(end_id)) for t in part["text"]]
-                size = np.array([len(x) for x in ids], np.int32)
-                offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+            for i in range(0, len(batch), GROUP):
+                part = batch.slice(i, GROUP)
+                ids, size = encode_texts([t or b"" for t in part["text"].to_pylist()])
+                ids = np.insert(ids, np.cumsum(size), end_id)
+                offsets = np.concatenate([[0], np.cumsum(size + 1)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(size),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
+                    part["doc_id"], pa.array((size + 1).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
                     names=["doc_id", "n_tokens", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
