@@ -17,7 +17,6 @@ with one id are each searched; columns beside id and text are not read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from emberline.sources.tables import Scratch, input_table
 
+#: Letters of a q-gram, a power of two.
 Q = 8
 EDIT_SHARE = 0.08
 MIN_CHARS = 50
@@ -38,22 +38,22 @@ BASE = 0x9E3779B97F4A7C15
 
 
 def plain(text: str) -> str:
-    return re.sub(r"\s+", " ", text.lower()).strip()
+    return " ".join(text.lower().split())
 
 
 def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def gram_hashes(letters: np.ndarray, q: int = Q) -> np.ndarray:
-    """A 64-bit hash of every run of ``q`` letters."""
-    if len(letters) < q:
+def gram_hashes(letters: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of ``Q`` letters, from those of its halves."""
+    if len(letters) < Q:
         return np.empty(0, np.uint64)
-    out = np.zeros(len(letters) - q + 1, np.uint64)
-    for i in range(q):
-        out *= np.uint64(BASE)
-        out += letters[i:len(letters) - q + 1 + i]
-    return out ^ (out >> np.uint64(29))
+    out, width, base = letters.astype(np.uint64), 1, BASE
+    while width < Q:
+        out = out[:-width] * np.uint64(base) + out[width:]
+        width, base = width * 2, base * base % (1 << 64)
+    return out
 
 
 def aligned(passage: np.ndarray, text: np.ndarray, shift: int, width: int, budget: int) -> tuple[int, int, int] | None:
@@ -95,32 +95,34 @@ class Passages:
         self.at = np.concatenate([*(np.arange(len(h)) for h in hashes), np.empty(0, np.int64)])
         order = np.argsort(self.gram, kind="stable")
         self.gram, self.item, self.at = self.gram[order], self.item[order], self.at[order]
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.gram >> np.uint64(42)] = True
+        self.seen = np.zeros(1 << 21, bool)
+        self.seen[self.gram >> np.uint64(43)] = True
+        self.budget = np.array([int(len(c) * EDIT_SHARE) for _, c in self.items], np.int64)
+        self.need = np.maximum(1, [len(c) - Q + 1 for _, c in self.items] - self.budget * Q) if self.items else self.budget
 
     def within(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item, start, end, edits) of each passage that ``text`` holds; places count in plain letters."""
         letters = codes(plain(text))
         grams = gram_hashes(letters)
-        place = np.flatnonzero(self.seen[grams >> np.uint64(42)])
+        place = np.flatnonzero(self.seen[grams >> np.uint64(43)])
         low = np.searchsorted(self.gram, grams[place], "left")
         size = np.searchsorted(self.gram, grams[place], "right") - low
         hit = np.repeat(low - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
         item, diagonal = self.item[hit], np.repeat(place, size) - self.at[hit]
-        for k in np.unique(item):
-            passage = self.items[k][1]
-            budget = int(len(passage) * EDIT_SHARE)
-            need = max(1, len(passage) - Q + 1 - budget * Q)
-            step = budget + 1
-            band = np.floor_divide(diagonal[item == k], step)
-            # A region's diagonals span the budget, so it lies in some two neighbouring bands.
-            bands, count = np.unique(np.concatenate([band, band - 1]), return_counts=True)
-            last = None
-            for b in bands[count >= need]:
-                found = aligned(passage, letters, int(b) * step, 2 * step - 1, budget)
-                if found and found[:2] != last:
-                    last = found[:2]
-                    yield self.items[k][0], *found
+        if not len(hit):
+            return
+        # A region's diagonals span the budget, so it lies in some two neighbouring bands.
+        step = self.budget[item] + 1
+        band = np.floor_divide(diagonal, step) + (1 << 31)
+        keys, count = np.unique(np.concatenate([item << 33 | band, item << 33 | band - 1]), return_counts=True)
+        last = None
+        for key in keys[count >= self.need[keys >> 33]].tolist():
+            k, first = key >> 33, (key & (1 << 33) - 1) - (1 << 31)
+            width = int(self.budget[k]) + 1
+            found = aligned(self.items[k][1], letters, first * width, 2 * width - 1, width - 1)
+            if found and (k, *found[:2]) != last:
+                last = (k, *found[:2])
+                yield self.items[k][0], *found
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
