@@ -36,7 +36,8 @@ LENGTH, GRAM = 50, 20
 #: Bytes of text handled in one step; a longer text is cut into overlapping pieces.
 STEP_BYTES = 1 << 19
 PLACE = np.uint64((1 << 20) - 1)
-BUCKET_BYTES = 24 << 20
+#: Bytes of text for each bucket, and the number of buckets that even a small corpus gets.
+BUCKET_BYTES, LEAST_BUCKETS = 24 << 20, 64
 SHALLOW_WORDS = 2
 MULTIPLIER = 0x9E3779B97F4A7C15
 ROWS = "bucket long, settled boolean, docs binary, grams binary, firsts binary, sizes binary, texts binary"
@@ -283,7 +284,7 @@ def removed_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id`` and ``found``: lists of (start, end) pairs of bytes to remove, as 64-bit integers."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), total // BUCKET_BYTES + 1)
+    buckets = max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), total // BUCKET_BYTES + 1)
     shared = scratch.store(texts.mapInArrow(anchor_rows(buckets), ROWS).groupBy("bucket")
                            .applyInArrow(shared_anchors, "doc_id long, found binary"))
     known = shared.groupBy("doc_id").agg(F.collect_list("found").alias("extra"))
