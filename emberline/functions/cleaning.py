@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from emberline.spec import DATE_FORMAT, NULL_TOKENS
 
 # Optional sign and ASCII digits, spaces allowed around.
-BIGINT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+BIGINT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Signed decimal with optional fraction and exponent, or NaN / Infinity.
 DOUBLE_PATTERN = (
-    r"^ *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *$"
+    r"^ *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *\z"
 )
-DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+
+
+def date_pattern(fmt: str) -> str:
+    """Pattern of the values that are written out exactly as a numeric date format asks."""
+    parts = re.findall("[A-Za-z]+|[^A-Za-z]+", fmt)
+    return "^" + "".join(f"[0-9]{{{len(p)}}}" if p.isalpha() else re.escape(p) for p in parts) + r"\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,7 +50,7 @@ def placeholder_pattern(tokens: Iterable[str] = NULL_TOKENS) -> str:
     """One anchored pattern: optional spaces, a token (or nothing), optional spaces."""
     alternatives = "|".join(r"\Q" + t + r"\E" for t in tokens if t)
     empty = "?" if "" in tokens else ""
-    return f"^ *(?:{alternatives}){empty} *$"
+    return rf"^ *(?:{alternatives}){empty} *\z"
 
 
 def is_placeholder(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -65,10 +70,10 @@ def standardize_nulls(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> C
 
 def tokens_readable_as(type_name: str, tokens: Iterable[str] = NULL_TOKENS) -> bool:
     """Whether any placeholder would read as a value of ``type_name``."""
-    pattern = {"bigint": BIGINT_PATTERN, "double": DOUBLE_PATTERN, "date": DATE_PATTERN}.get(type_name)
+    pattern = {"bigint": BIGINT_PATTERN, "double": DOUBLE_PATTERN, "date": date_pattern(DATE_FORMAT)}.get(type_name)
     if pattern is None:
         return True
-    return any(re.search(pattern, t) for t in tokens)
+    return any(re.search(pattern.replace(r"\z", r"\Z"), t) for t in tokens)
 
 
 def try_bigint(c: str | Column) -> Column:
@@ -84,9 +89,9 @@ def try_double(c: str | Column) -> Column:
 
 
 def parse_date_strict(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
-    """Date when the value is exactly ``yyyy/MM/dd`` naming a real day, else null."""
+    """Date when the value has exactly the numeric format ``fmt`` and names a real day, else null."""
     col = _col(c)
-    return F.when(col.rlike(DATE_PATTERN), F.try_to_date(col, fmt))
+    return F.when(col.rlike(date_pattern(fmt)), F.try_to_date(col, fmt))
 
 
 def typed_value(c: str | Column, type_name: str, fmt: str = DATE_FORMAT) -> Column:

@@ -3,7 +3,8 @@
 A loss is judged against incidents like it: same primary situation code and
 property use code.  Per group the quartiles of log10(1 + loss) are estimated
 with a mergeable quantile sketch; a loss above the upper fence
-(Q3 + k * IQR) of its group is flagged, as are negative, NaN or infinite
+(Q3 + k * IQR) of its group is flagged (a group with few losses uses the fence
+of its situation, or else that of all incidents), as are negative, NaN or infinite
 losses, and losses on incidents whose situation code marks no fire damage
 (false alarms and cancelled calls) that are well above zero.
 """
@@ -36,28 +37,28 @@ def loss_anomaly_flags(silver: DataFrame, fence: float = 3.0, min_group: int = 2
     finite = ~F.isnan("loss") & (F.abs("loss") != F.lit(float("inf")))
     scaled = F.log10(F.lit(1.0) + F.col("loss"))
     usable = base.where(finite & (F.col("loss") >= 0)).withColumn("_s", scaled)
-    stats = usable.groupBy("loss_type", "situation", "property_use").agg(
-        F.count(F.lit(1)).alias("group_values"),
-        F.percentile_approx("_s", [0.25, 0.75], 1000).alias("_q"),
-    ).where(F.col("group_values") >= min_group).select(
-        "loss_type", "situation", "property_use", "group_values",
-        (F.col("_q")[1] + F.lit(fence) * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence_log"))
-    j = base.alias("b").join(
-            stats.alias("s"),
-            (F.col("b.loss_type") == F.col("s.loss_type"))
-            & F.col("b.situation").eqNullSafe(F.col("s.situation"))
-            & F.col("b.property_use").eqNullSafe(F.col("s.property_use")), "left")
+    quartiles = F.percentile_approx("_s", [0.25, 0.75], 1000)
+    j = base.alias("b")
+    for i, keys in enumerate((["situation", "property_use"], ["situation"], [])):
+        stats = usable.groupBy("loss_type", *keys).agg(
+            F.count(F.lit(1)).alias("_n"), (quartiles[1] + fence * (quartiles[1] - quartiles[0])).alias("_fence"))
+        if keys:
+            stats = stats.where(F.col("_n") >= min_group)
+        name = f"s{i}"
+        same = [F.col(f"b.{k}").eqNullSafe(F.col(f"{name}.{k}")) for k in ("loss_type", *keys)]
+        j = j.join(stats.alias(name), same, "left")
+    upper = F.coalesce("s0._fence", "s1._fence", "s2._fence")
     no_damage = F.substring(F.col("b.situation"), 1, 1).isin(list(NO_DAMAGE_PREFIXES))
     loss = F.col("b.loss")
     reason = (
         F.when(F.isnan(loss) | (F.abs(loss) == F.lit(float("inf"))), "not_finite")
         .when(loss < 0, "negative")
-        .when(F.log10(F.lit(1.0) + loss) > F.col("s.upper_fence_log"), "high_for_group")
+        .when(F.log10(F.lit(1.0) + loss) > upper, "high_for_group")
         .when(no_damage & (loss > F.lit(no_damage_limit)), "loss_without_fire")
     )
     return j.select(
         F.col("b.id").alias("id"), F.col("b.loss_type").alias("loss_type"), loss.alias("loss"),
         F.col("b.situation").alias("situation"), F.col("b.property_use").alias("property_use"),
         reason.alias("reason"),
-        (F.pow(F.lit(10.0), F.col("s.upper_fence_log")) - 1).alias("group_upper_fence"),
+        (F.pow(F.lit(10.0), upper) - 1).alias("group_upper_fence"),
     ).where(F.col("reason").isNotNull())

@@ -46,5 +46,9 @@ def heavy_districts(silver: DataFrame, share: float = 0.02) -> DataFrame:
 
 
 def review_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; same seed and input, same sample."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability ``fraction`` by a hash of its file, line and ``seed``.
+
+    The sample does not depend on how the input is split or ordered.
+    """
+    drawn = F.pmod(F.xxhash64("file_name", "line_no", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    return raw.where(drawn < fraction)

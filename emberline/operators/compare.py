@@ -18,8 +18,9 @@ def doubles_differ(a: Column, b: Column, rel: float = REL_TOL) -> Column:
     one_null = a.isNull() != b.isNull()
     equal = a == b  # Spark treats NaN = NaN as true
     nan_mismatch = F.isnan(a) | F.isnan(b)
+    infinite = (F.abs(a) == float("inf")) | (F.abs(b) == float("inf"))
     far = F.abs(a - b) > F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
-    return F.when(both_null, False).when(one_null, True).when(equal, False).when(nan_mismatch, True).otherwise(far)
+    return F.when(both_null, False).when(one_null, True).when(equal, False).when(nan_mismatch | infinite, True).otherwise(far)
 
 
 def change_set(old: DataFrame, new: DataFrame, key: str = "id",

@@ -33,8 +33,8 @@ STREET_WORDS = {
 
 
 def address_form(c: str) -> Column:
-    """Upper case, punctuation to spaces, single spaces, street words shortened."""
-    v = F.upper(F.col(c))
+    """Upper case, punctuation to spaces, single spaces, street words shortened; null for a placeholder."""
+    v = F.upper(standardize_nulls(c))
     v = F.regexp_replace(v, r"[^\p{L}\p{N}/]+", " ")
     for word, short in STREET_WORDS.items():
         v = F.regexp_replace(v, rf"\b{word}\b", short)
@@ -51,7 +51,7 @@ def alarm_minute(c: str) -> Column:
 def location(c: str, digits: int = 4) -> Column:
     lon = F.regexp_extract(F.col(c), r"POINT \(([-0-9.]+) ([-0-9.]+)\)", 1).try_cast("double")
     lat = F.regexp_extract(F.col(c), r"POINT \(([-0-9.]+) ([-0-9.]+)\)", 2).try_cast("double")
-    return F.concat_ws(",", F.format_number(lon, digits), F.format_number(lat, digits))
+    return F.concat(F.format_number(lon, digits), F.lit(","), F.format_number(lat, digits))
 
 
 def record_key() -> Column:
@@ -61,7 +61,7 @@ def record_key() -> Column:
 
 def id_digits(c: str) -> Column:
     """The digits an id was written with, ignoring prefixes, suffixes, padding and a ``.0`` tail."""
-    digits = F.regexp_extract(F.regexp_replace(F.col(c), r"\.0+\s*$", ""), r"([0-9]{6,})", 1)
+    digits = F.regexp_extract(F.regexp_replace(F.col(c), r"\.0+\s*$", ""), r"([0-9]+)", 1)
     return F.when(digits != "", F.regexp_replace(digits, "^0+(?=.)", ""))
 
 
@@ -72,7 +72,7 @@ def match_keys(records: DataFrame) -> DataFrame:
     by_digits = F.when(id_digits("raw_id").isNotNull(), F.concat_ws("|", F.lit("d"), id_digits("raw_id")))
     by_address = F.when(address_form("address").isNotNull() & minute.isNotNull(),
                         F.concat_ws("|", F.lit("a"), address_form("address"), minute))
-    by_place = F.when(F.col("point").isNotNull() & minute.isNotNull(),
+    by_place = F.when(location("point").isNotNull() & minute.isNotNull(),
                       F.concat_ws("|", F.lit("p"), location("point"), minute))
     return valid.select("record", F.inline(F.array(
         F.struct(by_address.alias("value")), F.struct(by_place.alias("value")),

@@ -86,7 +86,7 @@ def null_token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_row_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write bad rows to a quarantine table and clean typed rows to their own; return the quarantine."""
+    """Write bad rows to a quarantine table and clean rows, unchanged, to their own; return the quarantine."""
     bad, good = quality.split_quarantine(_raw(spark, tables_dir))
     out = scratch_path(spark, "quarantine")
     stored_bad = publish(bad, f"{out}/quarantine")

@@ -7,7 +7,7 @@ row with one timestamp taken once per run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +24,7 @@ AUDIT_STAGES = ("raw", "typed", "invalid_id", "distinct_ids", "gold_time", "gold
 
 def run_timestamp() -> datetime:
     """The load stamp of a run, taken once."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def stamp(df: DataFrame, column: str, run_ts: datetime) -> DataFrame:
@@ -38,6 +38,8 @@ def build_silver(raw: DataFrame, run_ts: datetime | None = None, spec: FeedSpec
     With ``strict_keys`` rows whose id is missing or unreadable are dropped
     instead of being collapsed into the shared invalid key.
     """
+    if strict_keys:
+        spec = replace(spec, invalid_key=None)
     typed = conform_schema(raw, spec)
     if strict_keys:
         typed = drop_invalid_key(typed, spec)
@@ -103,13 +105,15 @@ def refresh_silver(raw: DataFrame, silver_dir: str, run_ts: datetime | None = No
                    spec: FeedSpec = INCIDENTS, strict_keys: bool = False,
                    counts: dict[str, int] | None = None) -> DataFrame:
     """Rebuild and store the typed table; row counts are observed during the write."""
+    if strict_keys:
+        # An id that reads as the shared invalid key is then an id like any other.
+        spec = replace(spec, invalid_key=None)
     typed = conform_schema(raw, spec)
     obs_in = Observation("typed")
     typed = typed.observe(
         obs_in,
         F.count(F.lit(1)).alias("typed"),
-        F.count_if(F.col(spec.key) == F.lit(spec.invalid_key if spec.invalid_key is not None else 0)
-                   ).alias("invalid_id"),
+        F.count_if(F.col(spec.key).eqNullSafe(F.lit(spec.invalid_key))).alias("invalid_id"),
     )
     if strict_keys:
         typed = drop_invalid_key(typed, spec)

@@ -15,7 +15,9 @@ reset them together.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,11 +60,16 @@ def with_line_numbers(batch: DataFrame, spec: FeedSpec = INCIDENTS) -> DataFrame
         spec.line_column, line.cast("bigint")).drop("_row", "_first", "_before", "_block")
 
 
+def literal_path(url: str) -> str:
+    """A file's path for reading, from the encoded form that Spark reports; signs of a pattern stand for themselves."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(url))
+
+
 def _write_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, csv_header: list[str],
                  spec: FeedSpec) -> None:
     batch = with_line_numbers(batch, spec).persist()
     try:
-        files = [r[0] for r in batch.select("_file_path").distinct().collect()]
+        files = [literal_path(r[0]) for r in batch.select("_file_path").distinct().collect()]
         if not files:
             return
         checked = check_headers(header_lines(batch.sparkSession, files), csv_header)

@@ -122,7 +122,7 @@ def scan_csv_strings(spark: SparkSession, folder: str, csv_header: list[str],
     rather than shifting columns into the wrong names.
     """
     checked = check_headers(header_lines(spark, folder), csv_header)
-    bad = checked.where(~F.col("conforms")).select("file_name").limit(5).collect()
+    bad = checked.where(~F.col("conforms")).select("file_name").collect()
     if bad:
         raise ValueError(f"CSV header differs from the schema in: {[r[0] for r in bad]}")
     df = csv_reader(spark, spec.raw_schema()).csv(folder)

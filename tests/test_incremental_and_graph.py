@@ -1,8 +1,10 @@
 
 from emberline.operators.graph import components
+from emberline.operators.conform import conform_schema
+from emberline.operators.dedup import keep_latest
 from emberline.plans.incremental import file_names, fold_files
 from emberline.plans.refresh import build_silver, gold_long
-from emberline.sources.tables import input_table, scratch_path
+from emberline.sources.tables import input_table, scratch_path, write_text_file
 from tests.helpers import rows
 
 
@@ -21,3 +23,15 @@ def test_components_follow_chains(spark):
         "id bigint, value string")
     got = {r["id"]: (r["component"], r["component_size"]) for r in components(edges).collect()}
     assert got == {5: (1, 4), 3: (1, 4), 9: (1, 4), 1: (1, 4), 7: (7, 1), 8: (8, 1)}
+
+
+def test_failed_fold_is_rebuilt_from_all_files(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/incident_rows.parquet")
+    names = file_names(raw)
+    late, others = names[0], names[1:]
+    state = f"file://{tmp_path}/state"
+    fold_files(spark, raw, state, others)
+    # A run that stopped while it folded the late file left this mark alone.
+    write_text_file(spark, f"{state}/runs/{late}.started", late)
+    silver, _ = fold_files(spark, raw, state, [])
+    assert silver.count() == keep_latest(conform_schema(raw)).count()
