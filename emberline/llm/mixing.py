@@ -77,7 +77,9 @@ def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
         F.floor(F.col("target") / F.col("source_size") * F.ceil(F.col("source_size") / block_words) + 0.5).alias("_slots"))
     shards = F.ceil(F.sum("_slots").over(Window.partitionBy(F.lit(0))) / SHARD_BLOCKS)
     chunks = sized.withColumn("_shards", shards).where("_slots > 0").withColumn(
-        "_from", F.explode(F.expr(f"sequence(0L, _slots - 1, {CHUNK_SLOTS}L)"))).repartition("source", "_from")
+        "_from", F.explode(F.expr(f"sequence(0L, _slots - 1, {CHUNK_SLOTS}L)")))
+    n = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    chunks = chunks.repartition(n, "source", "_from")
     last = F.least(F.col("_from") + CHUNK_SLOTS, F.col("_slots")) - 1
     slots = chunks.withColumn("slot", F.explode(F.sequence("_from", last)))
     turn = F.floor(F.col("slot") / F.col("_blocks"))
@@ -102,7 +104,8 @@ def taken_pieces(docs: DataFrame, scratch: Scratch, block_words: int = BLOCK_WOR
     parts = blocks.select("doc_id", "source", "block", (first - F.col("start")).alias("at"), (end - first).alias("words"))
     drawn = mixed_blocks(targets, block_words, seed)
     same = F.col("p.source").eqNullSafe(F.col("d.source")) & (F.col("p.block") == F.col("d.block"))
-    pieces = parts.alias("p").join(drawn.alias("d"), same).select("doc_id", "at", "words", "turn", "shard")
+    # The slots unfold from a few rows, so their number is no reason to broadcast them.
+    pieces = parts.alias("p").join(drawn.alias("d").hint("merge"), same).select("doc_id", "at", "words", "turn", "shard")
     return laid, targets, pieces
 
 
