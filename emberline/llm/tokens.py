@@ -157,9 +157,11 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 [batch["doc_id"], pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
                 names=["doc_id", "n_tokens", "ids_crc32"])
 
-    rows = read_tokens(spark, path).select("doc_id", "tokens") \
-        .mapInArrow(digest, "doc_id long, n_tokens long, ids_crc32 long")
-    return running_total(rows, Scratch(spark, "token-index"), "n_tokens", ["doc_id", "ids_crc32"], name="start") \
+    scratch = Scratch(spark, "token-index")
+    # Stored, as dealing rows out by ranges reads them twice.
+    rows = scratch.store(read_tokens(spark, path).select("doc_id", "tokens")
+                         .mapInArrow(digest, "doc_id long, n_tokens long, ids_crc32 long"))
+    return running_total(rows, scratch, "n_tokens", ["doc_id", "ids_crc32"], name="start") \
         .select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
