@@ -61,6 +61,9 @@ def aligned(passage: np.ndarray, text: np.ndarray, shift: int, width: int, budge
 
     Only diagonals from ``shift`` to ``shift + width`` are filled in.
     """
+    for begin in range(max(0, shift), min(shift + width, len(text) - len(passage)) + 1):
+        if np.array_equal(text[begin:begin + len(passage)], passage):
+            return begin, begin + len(passage), 0  # a verbatim copy; no alignment is better
     far = len(passage) + 1
     at = shift + np.arange(width + 1)
     cost, begin = np.where((at >= 0) & (at <= len(text)), 0, far), at.copy()
