@@ -129,10 +129,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("at", "words"))).alias("_parts"), F.sum("words").alias("_taken"))
     whole = turns.join(sizes.select("doc_id", "size"), "doc_id").select(
         "doc_id", F.when(F.col("_taken") < F.col("size"), F.col("_parts")).alias("_parts"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    chosen = F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["at"] + 1).cast("int"), p["words"].cast("int"))))
+    # The outer list has one entry, which splits a text once and not for each of its parts.
+    split = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    chosen = F.transform(split, lambda words: F.array_join(F.flatten(F.transform(
+        "_parts", lambda p: F.slice(words, (p["at"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
     mixed = docs.join(whole, "doc_id").withColumn(
-        "text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(F.array_join(chosen, " ")))
+        "text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(chosen))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
     return mixed.select(*docs.columns)

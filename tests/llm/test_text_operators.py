@@ -123,6 +123,10 @@ def test_mix_reaches_its_targets(docs, empty, spark):
     for s, target in goal.items():
         assert sum(n for d, n in taken.items() if source[d] == s) == pytest.approx(target, abs=16)
     mixed = mixing.mixed_documents(docs)
+    counts = mixed.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("n"))
+    _, _, drawn = mixing.taken_pieces(docs, mixing.Scratch(spark, "test"))
+    assert {r.doc_id: r.n for r in counts.collect()} == {
+        r.doc_id: r.n for r in drawn.groupBy("doc_id").agg(F.sum("words").alias("n")).collect()}
     assert mixed.columns == docs.columns and mixing.mixed_documents(empty).count() == 0
 
 
