@@ -98,8 +98,11 @@ class Passages:
         self.at = np.concatenate([*(np.arange(len(h)) for h in hashes), np.empty(0, np.int64)])
         order = np.argsort(self.gram, kind="stable")
         self.gram, self.item, self.at = self.gram[order], self.item[order], self.at[order]
-        self.seen = np.zeros(1 << 21, bool)
-        self.seen[self.gram >> np.uint64(43)] = True
+        # Where the sorted q-grams with the same leading bits begin; there are some eight slots to a q-gram.
+        bits = min(24, max(12, len(self.gram).bit_length() + 3))
+        self.rest = np.uint64(64 - bits)
+        self.slot = np.searchsorted(self.gram >> self.rest, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+        self.filled = self.slot[1:] > self.slot[:-1]
         self.budget = np.array([int(len(c) * EDIT_SHARE) for _, c in self.items], np.int64)
         self.need = np.maximum(1, [len(c) - Q + 1 for _, c in self.items] - self.budget * Q) if self.items else self.budget
 
@@ -107,13 +110,19 @@ class Passages:
         """(item, start, end, edits) of each passage that ``text`` holds; places count in plain letters."""
         letters = codes(plain(text))
         grams = gram_hashes(letters)
-        place = np.flatnonzero(self.seen[grams >> np.uint64(43)])
-        low = np.searchsorted(self.gram, grams[place], "left")
-        size = np.searchsorted(self.gram, grams[place], "right") - low
+        slots = (grams >> self.rest).view(np.int64)
+        place = np.flatnonzero(self.filled[slots])
+        low = self.slot[slots[place]]
+        size = self.slot[slots[place] + 1] - low
         hit = np.repeat(low - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
-        item, diagonal = self.item[hit], np.repeat(place, size) - self.at[hit]
-        if not len(hit):
+        place = np.repeat(place, size)
+        item = self.item[hit]
+        # A passage with too few q-grams in the whole text has too few in every band.
+        able = self.gram[hit] == grams[place]
+        able &= (np.bincount(item[able], minlength=len(self.items)) >= self.need)[item]
+        if not able.any():
             return
+        item, diagonal = item[able], place[able] - self.at[hit[able]]
         # A region's diagonals span the budget, so it lies in some two neighbouring bands.
         step = self.budget[item] + 1
         band = np.floor_divide(diagonal, step) + (1 << 31)
