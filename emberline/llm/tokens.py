@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, count, islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -39,12 +40,21 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-class _Numbers(dict):
-    """Numbers words in the order of their first appearance."""
+#: ASCII punctuation that belongs to no contraction; the tokenizer keeps a run of it together.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
+
+class _Marks(dict):
+    """Ids of runs of punctuation; short runs are remembered."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, run: bytes) -> list[int]:
+        ids = [t.id for t in self.tokenizer.model.tokenize(run.decode())]
+        if len(run) <= 3:
+            self[run] = ids
+        return ids
 
 
 class WordEncoder:
@@ -59,19 +69,21 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.number = _Numbers()
+        self.marks = _Marks(self.tokenizer)
+        #: Numbers words in the order of their first appearance.
+        self.number = defaultdict(count().__next__)
         self.ids, self.start = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, word: bytes) -> list[int]:
-        """Ids of one word; letters, also before a full stop or comma, go straight to the vocabulary."""
-        text = word.decode("utf-8", "replace")
-        letters, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
-        if letters.isalpha() and "Σ" not in letters and is_normalized("NFC", letters):
-            if not letters.isascii():
-                letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-            of = self.tokenizer.model.tokenize
-            return [t.id for t in of(letters)] + [t.id for t in (of(mark) if mark else ())]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        """Ids of one word; letters with marks behind them go straight to the vocabulary."""
+        stem = word.rstrip(MARKS)
+        letters = stem.decode("utf-8", "replace")
+        if not stem.isalpha() and stem:  # true of ASCII letters only
+            if not letters.isalpha() or "Σ" in letters or not is_normalized("NFC", letters):
+                return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters)] if stem else []
+        return ids + self.marks[word[len(stem):]] if len(stem) < len(word) else ids
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
@@ -87,6 +99,7 @@ class WordEncoder:
         else:
             for word in new:
                 del number[word]
+            number.default_factory = count(known).__next__
         first, size = start[at], start[at + 1] - start[at]
         ends = np.cumsum(size)
         out = ids[np.arange(int(size.sum())) + np.repeat(first - (ends - size), size)]
