@@ -15,7 +15,7 @@ from emberline.operators.aggregate import totals_by_month_district
 from emberline.operators.conform import conform_schema
 from emberline.plans.merges import merge_gold, merge_silver
 from emberline.plans.refresh import build_silver, gold_long, refresh_all, split_gold
-from emberline.sources.tables import input_table, publish, raw_table, scratch_path
+from emberline.sources.tables import Scratch, input_table, publish, raw_table, scratch_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,13 +151,15 @@ def silver_as_of_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def silver_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows merged into the stored snapshot; they are stored first, as the merge reads them twice."""
     stored = input_table(spark, tables_dir, "incident_snapshot")
-    return merge_silver(stored, _silver(spark, tables_dir), scratch_path(spark, "silver-merge"))
+    fresh = Scratch(spark, "fresh-silver").store(_silver(spark, tables_dir))
+    return merge_silver(stored, fresh, scratch_path(spark, "silver-merge"))
 
 
 def _gold_merge(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     stored = input_table(spark, tables_dir, table)
-    fresh = split_gold(gold_long(_silver(spark, tables_dir)))[table]
+    fresh = Scratch(spark, "fresh-totals").store(split_gold(gold_long(_silver(spark, tables_dir)))[table])
     return merge_gold(stored, fresh, table, scratch_path(spark, f"{table}-merge"))
 
 

@@ -123,7 +123,7 @@ def ingest_new_files(spark: SparkSession, paths: IngestPaths, csv_header: list[s
 
 def raw_table_schema(spec: FeedSpec = INCIDENTS):
     schema = spec.raw_schema(with_file=True)
-    return schema.add(spec.line_column, "bigint")
+    return schema.add(spec.line_column, "long")
 
 
 def read_raw(spark: SparkSession, paths: IngestPaths, spec: FeedSpec = INCIDENTS) -> DataFrame:

@@ -83,3 +83,8 @@ def test_scan_rejects_wrong_header(spark):
     write(f"{folder}/b.csv", "v w,k\n1,2\n")
     with pytest.raises(ValueError):
         landing.scan_csv_strings(spark, folder, ["k", "v w"], spec)
+
+
+def test_raw_table_before_the_first_load(spark):
+    raw = ingest.read_raw(spark, ingest.IngestPaths.under("/unused", scratch_path(spark, "never-loaded")))
+    assert raw.count() == 0 and raw.columns[:2] == ["file_name", "line_no"]
