@@ -43,6 +43,22 @@ BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not
 #: ASCII punctuation that belongs to no contraction; the tokenizer keeps a run of it together.
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+#: What makes the ids of a word depend on more than its lower-case letters: the start of a special token, which is
+#: known by its exact case; combining marks (U+0300 to U+036F), which join some letters in one case only; and U+0130,
+#: which becomes a letter and a mark.
+CASED = (b"<|", b"\xCC", b"\xCD", "\u0130".encode())
+
+
+def is_cased(text: bytes) -> bool:
+    return any(part in text for part in CASED)
+
+
+def folded_words(text: bytes) -> list[bytes]:
+    """The words of a text with ASCII letters in lower case, save for words that need their own case."""
+    if not is_cased(text):
+        return text.lower().split()
+    return [w if is_cased(w) else w.lower() for w in text.split()]
+
 
 class _Marks(dict):
     """Ids of runs of punctuation; short runs are remembered."""
@@ -76,6 +92,8 @@ class WordEncoder:
 
     def _encode(self, word: bytes) -> list[int]:
         """Ids of one word; letters with marks behind them go straight to the vocabulary."""
+        if is_cased(word):
+            return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         stem = word.rstrip(MARKS)
         letters = stem.decode("utf-8", "replace")
         if not stem.isalpha() and stem:  # true of ASCII letters only
@@ -87,7 +105,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
-        split = [t.lower().split() for t in texts]
+        split = [folded_words(t) for t in texts]
         number, known = self.number, len(self.number)
         at = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
         new = list(islice(reversed(number), len(number) - known))[::-1]

@@ -220,6 +220,19 @@ def test_flow_moves_the_fewest_bytes():
     assert [sum(f) for f in flow] == [10, 2, 3] and [flow[i][i] for i in range(3)] == [5, 2, 3]
 
 
+def test_words_whose_case_matters_keep_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = tokens.default_tokenizer()
+    whole, encode = Tokenizer.from_file(path), tokens.WordEncoder(path)
+    # Made up for the test; the letters with combining marks exist as one code point in lower case only.
+    texts = ["İstanbul and DİYARBAKIR", "a <|ENDOFTEXT|> b <|endoftext|> c", "END<|endoftext|>Of <|EndOfText|>", "ABC<| Abc",
+             "J\u030cA T\u0308O W\u030aE H\u0331I", "Plain Words, ÉCOLE"]
+    ids, size = encode([t.encode() for t in texts])
+    want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])] == want
+
+
 def test_tokens_round_trip(docs, spark, tmp_path):
     from tokenizers import Tokenizer
 
