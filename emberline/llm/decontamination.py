@@ -10,15 +10,20 @@ case and runs of white space as one space.
 The passages go to the tasks in slices of bounded size, so a large benchmark
 costs more passes over the documents and no more memory.
 
-Defined results: a null text or passage holds nothing; passages of fewer than
-``MIN_CHARS`` characters are left out, as they occur by chance; rows repeated
+Passages of fewer than ``MIN_CHARS`` characters have no edit budget and count
+only where they begin and end at a word boundary, as their letters also occur
+inside other words by chance.
+
+Defined results: a null or blank text or passage holds nothing; rows repeated
 with one id are each searched; columns beside id and text are not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +37,14 @@ Q = 8
 EDIT_SHARE = 0.08
 MIN_CHARS = 50
 SLICE_CHARS = 4_000_000
+#: Places whose runs of words are compared with short passages at once.
+STEP_STARTS = 50_000
 FOUND = "doc_id long, item_id long, start int, end int, edits int"
 #: Multiplier of the rolling hash, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
+#: Scripts written without spaces, where a word may begin at any letter: Thai and Lao, Burmese, Khmer, kana, ideographs.
+UNSPACED = ((0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000),
+            (0xF900, 0xFB00), (0x20000, 0x40000))
 
 
 def plain(text: str) -> str:
@@ -87,11 +97,67 @@ def aligned(passage: np.ndarray, text: np.ndarray, shift: int, width: int, budge
     return (int(begin[best]), int(end[best]), int(cost[best])) if cost[best] <= budget else None
 
 
+@lru_cache(maxsize=1)
+def joining() -> np.ndarray:
+    """For every code point, whether it forms one word with a neighbour of its kind."""
+    out = np.array([category(chr(c))[0] in "LMN" for c in range(0x110000)])
+    for first, end in UNSPACED:
+        out[first:end] = False
+    return out
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 .. ``n`` - 1, modulo 2^64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+class ShortPassages:
+    """Benchmark items that are searched verbatim, by the hash of the whole item."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        hashes = np.array([(c * powers(BASE, len(c))).sum(dtype=np.uint64) for _, c in items], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.items = hashes[order], [items[k] for k in order]
+        self.longest = max((len(c) for _, c in items), default=0)
+        self.filled = np.zeros(1 << 20, bool)
+        self.filled[hashes >> np.uint64(44)] = True
+
+    def within(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item, start, end, 0) of each item between word boundaries of a text."""
+        if not self.items or not len(letters):
+            return
+        n, joins, seen = len(letters), joining()[letters], letters != ord(" ")
+        edge = np.ones(n + 1, bool)
+        edge[1:-1] = ~(joins[1:] & joins[:-1])
+        starts, ends = np.flatnonzero(edge[:-1] & seen), np.flatnonzero(edge[1:] & seen) + 1
+        # The hash of a run is the difference of two sums, shifted back to the power of zero.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers(BASE, n), dtype=np.uint64)])
+        back = powers(pow(BASE, -1, 1 << 64), n)
+        for i in range(0, len(starts), STEP_STARTS):
+            begin = starts[i:i + STEP_STARTS]
+            first = np.searchsorted(ends, begin, "right")
+            size = np.searchsorted(ends, begin + self.longest, "right") - first
+            end = ends[np.repeat(first - np.cumsum(size) + size, size) + np.arange(int(size.sum()))]
+            begin = np.repeat(begin, size)
+            run = (sums[end] - sums[begin]) * back[begin]
+            able = np.flatnonzero(self.filled[run >> np.uint64(44)])
+            low, high = (np.searchsorted(self.hashes, run[able], side) for side in ("left", "right"))
+            for k in np.flatnonzero(high > low).tolist():
+                at, to = int(begin[able[k]]), int(end[able[k]])
+                for item, own in self.items[low[k]:high[k]]:
+                    if np.array_equal(letters[at:to], own):
+                        yield item, at, to, 0
+
+
 class Passages:
     """Benchmark items with their q-grams sorted for lookup."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, c) for i, t in items if len(c := codes(plain(t))) >= MIN_CHARS]
+        plain_items = [(i, c) for i, t in items if len(c := codes(plain(t)))]
+        self.short = ShortPassages([x for x in plain_items if len(x[1]) < MIN_CHARS])
+        self.items = [x for x in plain_items if len(x[1]) >= MIN_CHARS]
         hashes = [gram_hashes(c) for _, c in self.items]
         self.gram = np.concatenate([*hashes, np.empty(0, np.uint64)])
         self.item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
@@ -109,6 +175,9 @@ class Passages:
     def within(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item, start, end, edits) of each passage that ``text`` holds; places count in plain letters."""
         letters = codes(plain(text))
+        return chain(self._long_within(letters), self.short.within(letters))
+
+    def _long_within(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         grams = gram_hashes(letters)
         slots = (grams >> self.rest).view(np.int64)
         place = np.flatnonzero(self.filled[slots])

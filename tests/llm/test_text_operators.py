@@ -161,6 +161,19 @@ def test_benchmark_passages_with_and_without_edits(spark, empty):
     assert decontamination.without_leaks(empty, items).count() == 0
 
 
+def test_short_benchmark_passages_match_whole_words():
+    # Questions and texts made up for the test.
+    items = [(1, "What is 2+2?"), (2, "Who sails the seven boats  at night"), (3, "ice"), (4, "北京在哪里"), (5, " "), (6, "ICE"),
+             (7, "x" * 49)]
+    known = decontamination.Passages(items)
+    texts = {"He asked: 'what is\n2+2?' Then": {(1, 11, 23)}, "A nice price, iced": set(), "On ice.": {(3, 3, 6), (6, 3, 6)},
+             "who sails the seven boats at night": {(2, 0, 34)}, "who sails the seven boat at night": set(),
+             "请问北京在哪里呢": {(4, 2, 7)}, "": set(), "x" * 50: set(), "a " + "x" * 49: {(7, 2, 51)}, "ic": set()}
+    for text, want in texts.items():
+        found = list(known.within(text))
+        assert {f[:3] for f in found} == want and len(found) == len(want) and all(f[3] == 0 for f in found)
+
+
 def test_lines_on_many_sites(spark, empty):
     rows = [(i, f"own {i}\n Share this page. \nend", f"s{i % 6}") for i in range(12)] + [(50, None, "s0"), (51, "", None)]
     got = {r.doc_id: r for r in lines.without_shared_lines(
