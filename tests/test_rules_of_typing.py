@@ -65,6 +65,20 @@ def test_a_small_group_is_judged_by_a_wider_one(spark):
     assert [(r.id, r.reason) for r in loss_anomaly_flags(silver).collect()] == [(99, "high_for_group")]
 
 
+def test_losses_are_judged_by_damaged_floors(spark):
+    # Losses made up for the test: small with little damage, large with extreme damage, both on homes.
+    little = [(i, 10.0 ** (2 + i % 5 / 10), 1, 0, 0, None) for i in range(40)]
+    extreme = [(100 + i, 10.0 ** (6 + i % 5 / 10), 2, 0, 0, 3) for i in range(40)]
+    odd = [(200, 1e6, 1, 0, None, 0), (201, 5e5, 0, 0, None, 0), (202, 5e5, None, None, None, None), (203, 500.0, 0, 0, 0, 0)]
+    silver = spark.createDataFrame(
+        little + extreme + odd, "id int, estimated_property_loss double, number_of_floors_with_minimum_damage long, "
+        "number_of_floors_with_significant_damage long, number_of_floors_with_heavy_damage long, "
+        "number_of_floors_with_extreme_damage long").selectExpr(
+        "*", "'111 - Fire' primary_situation", "'400 - Home' property_use", "cast(null as double) estimated_contents_loss")
+    assert {(r.id, r.damage_level, r.reason) for r in loss_anomaly_flags(silver).collect()} == {
+        (200, 1, "high_for_group"), (201, 0, "loss_without_damage")}
+
+
 def test_paths_with_signs_of_patterns():
     assert literal_path("file:/in/a%20b%5B1%5D.csv") == r"file:/in/a b\[1\].csv"
 
