@@ -27,10 +27,11 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import Scratch, input_table
+from emberline.sources.tables import input_table
 
 #: Letters of a q-gram, a power of two.
 Q = 8
@@ -206,17 +207,20 @@ class Passages:
                 yield self.items[k][0], *found
 
 
-def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` of each benchmark passage in a document."""
-    spark = docs.sparkSession
+def slices(items: DataFrame) -> Iterator[Broadcast]:
+    """The (item_id, text) pairs of all items in broadcasts of bounded size."""
     sized = items.where("text IS NOT NULL").select("item_id", "text", F.length("text").alias("_n"))
-    slices = int(sized.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]) // SLICE_CHARS + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    number = int(sized.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]) // SLICE_CHARS + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(number))
+    for k in range(number):
+        yield items.sparkSession.sparkContext.broadcast(
+            [(r["item_id"], r["text"]) for r in sized.where(part == k).toLocalIterator()])
+
 
-    def pass_over(number: int) -> DataFrame:
-        passages = spark.sparkContext.broadcast(
-            [(r["item_id"], r["text"]) for r in sized.where(part == number).toLocalIterator()])
+def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` of each benchmark passage in a document."""
 
+    def pass_over(passages: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Passages(passages.value)
             for batch in batches:
@@ -229,7 +233,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(search, FOUND)
 
-    return reduce(DataFrame.unionByName, map(pass_over, range(slices)))
+    return reduce(DataFrame.unionByName, map(pass_over, slices(items)))
 
 
 def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +242,15 @@ def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, all columns kept."""
-    found = Scratch(docs.sparkSession, "leaks").store(contaminated(docs, items).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark passage, all columns kept; each row is judged by its own text."""
+
+    def clean(passages: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = Passages(passages.value)
+            for texts in batches:
+                yield pa.array([next(iter(known.within(t.as_py() or "")), None) is None for t in texts], pa.bool_())
+
+        return of(F.col("text"))
+
+    return reduce(DataFrame.where, map(clean, slices(items)), docs)

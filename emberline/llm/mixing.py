@@ -8,7 +8,7 @@ numbers, a new one for each pass over the source, names the block of a slot, and
 blocks are joined by their number.  All of it is made of DataFrame functions.
 
 Defined results: a null source is a source of its own and comes last; a null or
-empty text has no words and is never taken; rows repeated with one id take part
+empty text has no words and is never taken; rows with equal or null ids take part
 each, and columns beside ``doc_id``, ``text`` and ``source`` do not matter.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.position import running_total
-from emberline.sources.tables import Scratch, input_table
+from emberline.sources.tables import Scratch, input_table, numbered
 
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
@@ -88,33 +88,37 @@ def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
         permuted(F.col("slot") % F.col("_blocks"), F.col("_blocks"), F.lit(seed), F.col("source"), turn).alias("block"))
 
 
-def taken_pieces(docs: DataFrame, scratch: Scratch, block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
+def taken_pieces(docs: DataFrame, scratch: Scratch, block_words: int = BLOCK_WORDS, seed: int = SEED,
+                 row: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sizes of all documents, the targets of all sources, and the pieces of documents in the mix.
 
     A piece has the ``doc_id``, the first word ``at`` within the document, the
     number of ``words``, and the ``turn`` and ``shard`` that it was drawn for.
+    Sizes and pieces carry the number ``row`` of their document, a new one unless given.
     """
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    laid = scratch.store(running_total(sizes, scratch, "size", ["doc_id", "size"], ["source"], "start"))
+    row = F.monotonically_increasing_id() if row is None else row
+    sizes = docs.select(row.alias("row"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    laid = scratch.store(running_total(sizes, scratch, "size", ["doc_id", "size", "row"], ["source"], "start"))
     targets = scratch.store(source_targets(laid))
     blocks = laid.where("size > 0").withColumn("block", F.explode(F.expr(
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    parts = blocks.select("doc_id", "source", "block", (first - F.col("start")).alias("at"), (end - first).alias("words"))
+    parts = blocks.select("row", "doc_id", "source", "block", (first - F.col("start")).alias("at"), (end - first).alias("words"))
     drawn = mixed_blocks(targets, block_words, seed)
     same = F.col("p.source").eqNullSafe(F.col("d.source")) & (F.col("p.block") == F.col("d.block"))
     # The slots unfold from a few rows, so their number is no reason to broadcast them.
-    pieces = parts.alias("p").join(drawn.alias("d").hint("merge"), same).select("doc_id", "at", "words", "turn", "shard")
+    pieces = parts.alias("p").join(drawn.alias("d").hint("merge"), same).select(
+        "row", "doc_id", "at", "words", "turn", "shard")
     return laid, targets, pieces
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     sizes, targets, pieces = taken_pieces(input_table(spark, tables_dir, "documents"), Scratch(spark, "mix"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))) \
-        .join(taken, "doc_id", "left") \
+        .join(taken, "row", "left") \
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -124,16 +128,18 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document taken whole keeps its text as it is; of others the chosen words
     stand in their order, separated by spaces.  ``n_chars`` follows the text.
     """
-    sizes, _, pieces = taken_pieces(docs, Scratch(docs.sparkSession, "mix"))
-    turns = pieces.groupBy("doc_id", "turn").agg(
+    scratch = Scratch(docs.sparkSession, "mix")
+    rows = scratch.store(numbered(docs))
+    sizes, _, pieces = taken_pieces(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), scratch, row=F.col("row"))
+    turns = pieces.groupBy("row", "turn").agg(
         F.sort_array(F.collect_list(F.struct("at", "words"))).alias("_parts"), F.sum("words").alias("_taken"))
-    whole = turns.join(sizes.select("doc_id", "size"), "doc_id").select(
-        "doc_id", F.when(F.col("_taken") < F.col("size"), F.col("_parts")).alias("_parts"))
+    whole = turns.join(sizes.select("row", "size"), "row").select(
+        "row", F.when(F.col("_taken") < F.col("size"), F.col("_parts")).alias("_parts"))
     # The outer list has one entry, which splits a text once and not for each of its parts.
     split = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     chosen = F.transform(split, lambda words: F.array_join(F.flatten(F.transform(
         "_parts", lambda p: F.slice(words, (p["at"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
-    mixed = docs.join(whole, "doc_id").withColumn(
+    mixed = rows.join(whole, "row").select("doc.*", "_parts").withColumn(
         "text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(chosen))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.graph import link_components
-from emberline.sources.tables import Scratch, input_table
+from emberline.sources.tables import Scratch, input_table, numbered
 
 BITS = 64
 HASH_SEED = 42
@@ -198,8 +198,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, radius: int = 4) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, all columns kept.
 
-    Rows repeated with one id count as copies of each other: one of them stays.
+    Rows are told apart by a key of their own, so rows with equal or null ids
+    go only where their texts are near duplicates; null ids count as largest.
     """
-    groups = simhash_groups(docs, "doc_id", "text", words_per_shingle, radius)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = Scratch(docs.sparkSession, "documents").store(numbered(docs))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = simhash_groups(rows.select(key.alias("key"), F.col("doc.text").alias("text")), "key", "text",
+                            words_per_shingle, radius)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

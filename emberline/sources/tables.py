@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
@@ -96,6 +97,11 @@ class Scratch:
             fs.delete(p, True)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc`` beside a number ``row`` of its own; store it before reading it twice."""
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

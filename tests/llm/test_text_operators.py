@@ -174,6 +174,22 @@ def test_short_benchmark_passages_match_whole_words():
         assert {f[:3] for f in found} == want and len(found) == len(want) and all(f[3] == 0 for f in found)
 
 
+def test_rows_with_null_or_equal_ids_are_told_apart(spark):
+    stem = [" ".join(f"{w}{i}" for i in range(150)) for w in ("oak", "elm", "ash", "fir", "yew")]
+    ids = [None, None, 1, 1, None, 2, 1]
+    texts = [stem[0], stem[1], stem[2], stem[3], stem[2], stem[4], stem[3]]
+    docs = spark.createDataFrame([(i, t, "a", len(t)) for i, t in zip(ids, texts, strict=True)],
+                                 "doc_id long, text string, source string, n_chars long")
+    rows = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    kept = simhash.without_near_duplicates(docs)
+    distinct = sorted([(0, stem[0]), (0, stem[1]), (1, stem[2]), (1, stem[3]), (2, stem[4])])
+    assert rows(kept) == distinct
+    items = spark.createDataFrame([(1, stem[0][:200]), (2, stem[3][:200])], "item_id long, text string")
+    assert rows(decontamination.without_leaks(kept, items)) == sorted([(0, stem[1]), (1, stem[2]), (2, stem[4])])
+    # A single source is taken once in full.
+    assert rows(mixing.mixed_documents(kept)) == distinct
+
+
 def test_lines_on_many_sites(spark, empty):
     rows = [(i, f"own {i}\n Share this page. \nend", f"s{i % 6}") for i in range(12)] + [(50, None, "s0"), (51, "", None)]
     got = {r.doc_id: r for r in lines.without_shared_lines(
