@@ -114,12 +114,14 @@ def taken_pieces(docs: DataFrame, scratch: Scratch, block_words: int = BLOCK_WOR
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, beside its source's size and target."""
+    """How many words of each document the mix takes, in all and for each output shard, beside its source's size and target."""
     sizes, targets, pieces = taken_pieces(input_table(spark, tables_dir, "documents"), Scratch(spark, "mix"))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row", "shard").agg(F.sum("words").alias("words")).groupBy("row").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
     return sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))) \
         .join(taken, "row", "left") \
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                F.coalesce("shards", F.array().cast("array<struct<shard: bigint, words: bigint>>")).alias("shards"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -130,6 +130,15 @@ def test_mix_reaches_its_targets(docs, empty, spark):
     assert mixed.columns == docs.columns and mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_tells_the_words_of_each_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 4)
+    rows = [(i, f"w{i} " * 300, "ab"[i % 2]) for i in range(8)] + [(8, None, "a"), (None, "x " * 200, "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.document_mix(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and all(sum(s["words"] for s in r.shards) == r.taken for r in got)
+    assert len({s["shard"] for r in got for s in r.shards}) > 1 and next(r.shards for r in got if r.doc_id == 8) == []
+
+
 def test_permutation_hits_every_index_once(spark):
     for n in (1, 2, 7, 100):
         got = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit("k"))).collect()
