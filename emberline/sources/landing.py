@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,23 +41,7 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, size_bytes bigint")
 
 
-def header_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """The first line of each file: ``file_name``, ``file_path``, ``header_line``.
-
-    The files are read as text in parallel; a file's first line is the first
-    row of its split that starts at byte 0.  Files without lines are absent.
-    """
-    text = spark.read.format("text").load(paths).select(
-        "value",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-    )
-    firsts = text.where(F.col("_start") == 0).withColumn("_row", F.monotonically_increasing_id())
-    return firsts.groupBy("file_name", "file_path").agg(F.min_by("value", "_row").alias("header_line"))
-
-
-def header_names(header_line) -> F.Column:
+def header_names(header_line) -> Column:
     """A header line split into names after removing one leading byte-order mark."""
     line = F.col(header_line) if isinstance(header_line, str) else header_line
     return F.split(F.regexp_replace(line, f"^{BOM}", ""), ",", -1)
@@ -85,49 +69,25 @@ def check_headers(headers: DataFrame, expected: list[str] | None = None) -> Data
     # One row: joined on a constant key, a broadcast of a single row.
     j = headers.withColumn("_k", F.lit(1)).join(F.broadcast(canon.withColumn("_k", F.lit(1))), "_k")
     names = header_names("header_line")
-    empty = F.array().cast("array<string>")
-    return j.select(
-        "file_name",
-        F.coalesce(names == F.col("canonical"), F.lit(False)).alias("conforms"),
-        F.when(F.col("header_line").isNull(), F.array_sort("canonical"))
-        .otherwise(F.array_sort(F.array_except("canonical", names))).alias("missing"),
-        F.when(F.col("header_line").isNull(), empty)
-        .otherwise(F.array_sort(F.array_except(names, "canonical"))).alias("extra"),
-    )
+    missing, extra = name_differences(names, F.col("canonical"))
+    return j.select("file_name", F.coalesce(names == F.col("canonical"), F.lit(False)).alias("conforms"), missing, extra)
 
 
-def csv_reader(spark: SparkSession, schema: T.StructType, multiline: bool = False):
-    """CSV reader for landed files: header skipped, every value text, no inference.
-
-    Values keep their spaces, doubled quotes inside quoted fields become one
-    and empty fields are null.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-    )
+def name_differences(names: Column, expected: Column) -> list[Column]:
+    """The names of ``expected`` that a header lacks and those it has besides, both sorted; a null header lacks all."""
+    empty = F.array().cast("array<string>")
+    names = F.coalesce(names, empty)
+    return [F.array_sort(F.array_except(expected, names)).alias("missing"), F.array_sort(F.array_except(names, expected)).alias("extra")]
 
 
 def scan_csv_strings(spark: SparkSession, folder: str, csv_header: list[str],
                      spec: FeedSpec = INCIDENTS, with_file: bool = False) -> DataFrame:
     """Read a folder of CSV files with the feed's all-text schema.
 
-    Every file's header must equal ``csv_header``; otherwise the read fails
-    rather than shifting columns into the wrong names.
+    The read fails when a file's header differs from ``csv_header`` or a
+    record has another number of fields, rather than shift columns.
     """
-    checked = check_headers(header_lines(spark, folder), csv_header)
-    bad = checked.where(~F.col("conforms")).select("file_name").collect()
-    if bad:
-        raise ValueError(f"CSV header differs from the schema in: {[r[0] for r in bad]}")
-    df = csv_reader(spark, spec.raw_schema()).csv(folder)
-    if with_file:
-        df = df.select(F.col("_metadata.file_name").alias(spec.file_column), *spec.raw_columns)
-    return df
-
-
+    named = T.StructType([T.StructField(name, T.StringType()) for name in csv_header])
+    df = spark.read.schema(named).options(**spec.csv.reader_options(), header=True, enforceSchema=False, mode="FAILFAST").csv(folder)
+    columns = [F.col(f"`{name}`").alias(c) for name, c in zip(csv_header, spec.raw_columns, strict=True)]
+    return df.select(*([F.col("_metadata.file_name").alias(spec.file_column)] if with_file else []), *columns)

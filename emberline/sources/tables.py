@@ -93,8 +93,16 @@ class Scratch:
 
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
-            p, fs = _fs(self.spark, self.made.pop(id(table)))
-            fs.delete(p, True)
+            self._delete(self.made.pop(id(table)))
+
+    def drop_all(self) -> None:
+        """Remove every table that is still stored."""
+        while self.made:
+            self._delete(self.made.popitem()[1])
+
+    def _delete(self, path: str) -> None:
+        p, fs = _fs(self.spark, path)
+        fs.delete(p, True)
 
 
 def numbered(df: DataFrame) -> DataFrame:

@@ -94,9 +94,31 @@ FILE_COLUMN = "file_name"
 LINE_COLUMN = "line_no"
 
 
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a feed writes its CSV files.
+
+    ``multi_line`` reads line breaks inside quoted values.  Each file is then
+    read by one task, so turn it off for feeds of very large files without
+    such values.  ``escape`` stands before a quote inside a quoted value.
+    """
+
+    delimiter: str = ","
+    quote: str = '"'
+    escape: str = '"'
+    multi_line: bool = True
+    encoding: str = "UTF-8"
+
+    def reader_options(self) -> dict[str, str | bool]:
+        """Options for Spark's CSV reader; every value keeps its spaces."""
+        return {"sep": self.delimiter, "quote": self.quote, "escape": self.escape, "multiLine": self.multi_line,
+                "encoding": self.encoding, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                "columnPruning": False}
+
+
 @dataclass(frozen=True)
 class FeedSpec:
-    """Everything the cleaning and refresh steps need to know about a feed."""
+    """Everything the loading, cleaning and refresh steps need to know about a feed."""
 
     raw_columns: tuple[str, ...] = RAW_COLUMNS
     type_map: dict[str, str] = field(default_factory=lambda: dict(TYPE_MAP))
@@ -106,6 +128,7 @@ class FeedSpec:
     invalid_key: int | None = INVALID_ID
     file_column: str = FILE_COLUMN
     line_column: str = LINE_COLUMN
+    csv: CsvDialect = CsvDialect()
 
     def typed_columns(self) -> list[str]:
         return [self.file_column, self.line_column, *self.raw_columns]

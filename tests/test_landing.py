@@ -2,10 +2,16 @@ import os
 import tempfile
 import warnings
 
+from dataclasses import replace
+
 import pytest
 
 from emberline.sources import ingest, landing
+from emberline.sources.recovery import read_recovered, recover_drifted_files
 from emberline.sources.tables import scratch_path
+from emberline.spec import CsvDialect, FeedSpec
+
+TWO = FeedSpec(raw_columns=("k", "v_w"), type_map={}, key="k")
 
 
 def write(path, text, mtime=None):
@@ -46,8 +52,7 @@ def test_header_check(spark):
 
 def test_file_arrival_sequence(spark):
     """Files land one step at a time; each step ingests with one checkpoint."""
-    from emberline.spec import FeedSpec
-    spec = FeedSpec(raw_columns=("k", "v_w"), type_map={}, key="k")
+    spec = TWO
     folder = tempfile.mkdtemp(prefix="landing-")
     paths = ingest.IngestPaths.under(folder, scratch_path(spark, "ingest-test"))
     header = ["k", "v w"]
@@ -74,17 +79,77 @@ def test_file_arrival_sequence(spark):
 
 
 def test_scan_rejects_wrong_header(spark):
-    from emberline.spec import FeedSpec
-    spec = FeedSpec(raw_columns=("k", "v_w"), type_map={}, key="k")
+    spec = TWO
     folder = tempfile.mkdtemp(prefix="landing-")
     write(f"{folder}/a.csv", "k,v w\n1,\n")
     got = landing.scan_csv_strings(spark, folder, ["k", "v w"], spec).collect()
     assert [(r["k"], r["v_w"]) for r in got] == [("1", None)]
     write(f"{folder}/b.csv", "v w,k\n1,2\n")
-    with pytest.raises(ValueError):
-        landing.scan_csv_strings(spark, folder, ["k", "v w"], spec)
+    with pytest.raises(Exception, match="CSV header|MALFORMED"):
+        landing.scan_csv_strings(spark, folder, ["k", "v w"], spec).collect()
 
 
 def test_raw_table_before_the_first_load(spark):
     raw = ingest.read_raw(spark, ingest.IngestPaths.under("/unused", scratch_path(spark, "never-loaded")))
     assert raw.count() == 0 and raw.columns[:2] == ["file_name", "line_no"]
+
+
+def test_scan_keeps_values_as_written(spark):
+    """A byte-order mark, quoted line breaks, commas and quotes are no damage; a record that lacks a field is."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    write(f"{folder}/a.csv", '﻿k,v w\n1,"a\nb, ""c"""\n" 2",""\n')
+    got = landing.scan_csv_strings(spark, folder, ["k", "v w"], TWO).collect()
+    assert [tuple(r) for r in got] == [("1", 'a\nb, "c"'), (" 2", None)]
+    write(f"{folder}/b.csv", "k,v w\n1\n")
+    with pytest.raises(Exception, match="CSV header|MALFORMED"):
+        landing.scan_csv_strings(spark, folder, ["k", "v w"], TWO).collect()
+
+
+def test_ingest_reports_what_it_does_not_load(spark):
+    """Files made up to break each rule once."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    paths = ingest.IngestPaths.under(folder, scratch_path(spark, "ingest-test"))
+    write(f"{folder}/good.csv", '﻿k,v w\n1,"two\nlines"\n2\n3,c,d\n4,"x ""y"""\n,\n')
+    write(f"{folder}/empty.csv", "")
+    write(f"{folder}/only_header.csv", "k,v w\n")
+    write(f"{folder}/only_bad_header.csv", "k,v w,new\n")
+    write(f"{folder}/lacks.csv", "k\n1\n")
+    write(f"{folder}/swapped 1+1%.csv", "v w,k\nb,2\n")
+    for _ in range(2):
+        ingest.ingest_new_files(spark, paths, ["k", "v w"], TWO)
+        got = sorted((tuple(r) for r in ingest.read_raw(spark, paths, TWO).collect()), key=repr)
+        assert got == [("good.csv", 2, "1", "two\nlines"), ("good.csv", 5, "4", 'x "y"'), ("good.csv", 6, None, None)]
+        assert sorted(tuple(r) for r in ingest.read_broken(spark, paths).collect()) == [("good.csv", 3, "2"), ("good.csv", 4, "3,c,d")]
+        assert {r.file_name: r.reason for r in ingest.read_rejected(spark, paths).collect()} == {
+            "empty.csv": "no header", "only_bad_header.csv": "extra: new", "lacks.csv": "missing: v w",
+            "swapped 1+1%.csv": "columns out of order"}
+    for _ in range(2):
+        recover_drifted_files(spark, paths, TWO)
+        raw = ingest.read_raw(spark, paths, TWO).where("file_name != 'good.csv'")
+        assert sorted(tuple(r) for r in raw.collect()) == [("lacks.csv", 2, "1", None), ("swapped 1+1%.csv", 2, "2", "b")]
+        told = {r.file_name: (r.recovered, r.missing, r.dropped) for r in read_recovered(spark, paths).collect()}
+        assert told == {"empty.csv": (False, ["k", "v_w"], []), "only_bad_header.csv": (True, [], ["new"]),
+                        "lacks.csv": (True, ["v_w"], []), "swapped 1+1%.csv": (True, [], [])}
+    write(f"{folder}/later.csv", "K,new,v w\n1,2,3\n")
+    write(f"{folder}/twice.csv", "k,v w,V_W\n1,2,3\n")
+    ingest.ingest_new_files(spark, paths, ["k", "v w"], TWO)
+    recover_drifted_files(spark, paths, TWO)
+    told = {r.file_name: r.recovered for r in read_recovered(spark, paths).collect()}
+    write(f"{folder}/x[1].csv", "k,v w\n")
+    with pytest.raises(landing.LandingFolderError):
+        ingest.ingest_new_files(spark, paths, ["k", "v w"], TWO)
+    assert told["later.csv"] and not told["twice.csv"]
+    assert ingest.read_raw(spark, paths, TWO).where("file_name = 'later.csv'").select("k", "v_w").collect() == [("1", "3")]
+
+
+def test_feeds_with_dialects_share_the_raw_table(spark):
+    root = scratch_path(spark, "feeds-test")
+    for feed, sep in {"commas": ",", "tabs": "\t", "pipes": "|"}.items():
+        folder = tempfile.mkdtemp(prefix="landing-")
+        write(f"{folder}/{feed}.csv", f"'k'{sep}'v w'\n'{feed}'{sep}'a{sep}\n''b'''\n")
+        spec = replace(TWO, csv=CsvDialect(delimiter=sep, quote="'", escape="'"))
+        paths = ingest.IngestPaths.under(folder, root, feed)
+        for _ in range(2):
+            ingest.ingest_new_files(spark, paths, ["k", "v w"], spec)
+    assert sorted(tuple(r)[2:] for r in ingest.read_raw(spark, paths, TWO).collect()) == [
+        ("commas", "a,\n'b'"), ("pipes", "a|\n'b'"), ("tabs", "a\t\n'b'")]
