@@ -26,9 +26,10 @@ DOUBLE_PATTERN = (
 
 
 def date_pattern(fmt: str) -> str:
-    """Pattern of the values that are written out exactly as a numeric date format asks."""
+    """Pattern of the values that are written out exactly as a numeric date format asks; one letter takes one or two digits."""
     parts = re.findall("[A-Za-z]+|[^A-Za-z]+", fmt)
-    return "^" + "".join(f"[0-9]{{{len(p)}}}" if p.isalpha() else re.escape(p) for p in parts) + r"\z"
+    digits = lambda part: "[0-9]{1,2}" if len(part) == 1 else f"[0-9]{{{len(part)}}}"
+    return "^" + "".join(digits(p) if p.isalpha() else re.escape(p) for p in parts) + r"\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -68,9 +69,9 @@ def standardize_nulls(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> C
     return F.when(~is_placeholder(col, tokens), col)
 
 
-def tokens_readable_as(type_name: str, tokens: Iterable[str] = NULL_TOKENS) -> bool:
+def tokens_readable_as(type_name: str, tokens: Iterable[str] = NULL_TOKENS, fmt: str = DATE_FORMAT) -> bool:
     """Whether any placeholder would read as a value of ``type_name``."""
-    pattern = {"bigint": BIGINT_PATTERN, "double": DOUBLE_PATTERN, "date": date_pattern(DATE_FORMAT)}.get(type_name)
+    pattern = {"bigint": BIGINT_PATTERN, "double": DOUBLE_PATTERN, "date": date_pattern(fmt)}.get(type_name)
     if pattern is None:
         return True
     return any(re.search(pattern.replace(r"\z", r"\Z"), t) for t in tokens)
@@ -94,6 +95,26 @@ def parse_date_strict(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
     return F.when(col.rlike(date_pattern(fmt)), F.try_to_date(col, fmt))
 
 
+def read_date(c: str | Column, formats: Iterable[str]) -> Column:
+    """Struct of ``date`` and ``format``: the first format that the value, without spaces around it, fits and that gives a real day."""
+    value = strip_spaces(c)
+    ways = [F.struct(parse_date_strict(value, f).alias("date"), F.lit(f).alias("format")) for f in formats]
+    return F.coalesce(*[F.when(way["date"].isNotNull(), way) for way in ways])
+
+
+# Year, month and day, then a 12-hour clock.
+CLOCK_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
+
+
+def clock_seconds(c: str | Column) -> Column:
+    """Seconds since 1970 of a ``yyyy/MM/dd hh:mm:ss AM`` text, every day having 24 hours, else null."""
+    col = _col(c)
+    part = lambda start: F.substring(col, start, 2).try_cast("bigint")
+    hour = part(12) % 12 + F.when(F.substring(col, 21, 2) == "PM", 12).otherwise(0)
+    day = F.unix_date(F.try_to_date(F.substring(col, 1, 10), "yyyy/MM/dd")).cast("bigint")
+    return F.when(col.rlike(CLOCK_PATTERN), day * 86400 + hour * 3600 + part(15) * 60 + part(18))
+
+
 def typed_value(c: str | Column, type_name: str, fmt: str = DATE_FORMAT) -> Column:
     """Read an already cleaned text value as ``bigint``, ``double``, ``date`` or text."""
     if type_name == "bigint":

@@ -58,8 +58,3 @@ def long_form(month: DataFrame, district: DataFrame, battalion: DataFrame) -> Da
                                       null_int.alias("incident_month"),
                                       F.col("battalion_id").alias("group_name"), *m))
     )
-
-
-def gold_totals(silver: DataFrame) -> DataFrame:
-    """All three aggregates of a typed table in long form."""
-    return long_form(totals_by_month(silver), totals_by_district(silver), totals_by_battalion(silver))

@@ -16,7 +16,7 @@ def conformed_columns(spec: FeedSpec = INCIDENTS) -> list[Column]:
         type_name = spec.type_map.get(name, "string")
         # A placeholder can only survive a strict cast if it reads as the
         # type; when none does, the cast alone already gives null for it.
-        if tokens_readable_as(type_name, spec.null_tokens):
+        if tokens_readable_as(type_name, spec.null_tokens, spec.date_format):
             cleaned = standardize_nulls(F.col(name), spec.null_tokens)
         else:
             cleaned = F.col(name)

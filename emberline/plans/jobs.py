@@ -9,13 +9,16 @@ them under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.operators import compare, history, quality, reports
 from emberline.operators.aggregate import totals_by_month_district
 from emberline.operators.conform import conform_schema
+from emberline.operators.times import peak_load, response_times
 from emberline.plans.merges import merge_gold, merge_silver
-from emberline.plans.refresh import build_silver, gold_long, refresh_all, split_gold
-from emberline.sources.tables import Scratch, input_table, publish, raw_table, scratch_path
+from emberline.plans.refresh import build_silver, gold_long, refresh_all, refresh_silver, split_gold
+from emberline.plans.restored import recover_dates, restore_ids
+from emberline.sources.tables import Scratch, complete_copies, input_table, publish, raw_table, read_table, scratch_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +194,6 @@ def gold_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = refresh_all(_raw(spark, tables_dir), scratch_path(spark, "reconcile"))
     return compare.reconciliation(result.silver, result.gold_long)
 
-
-
-
-
 # Landing listing and incremental refresh ---------------------------------------------------
 
 
@@ -212,6 +211,52 @@ def incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver
 
 
+def incident_history_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history of all files but the last, then fold in the last one."""
+    from emberline.plans.incident_history import IncidentHistory
+    from emberline.plans.incremental import file_names
+    raw = _raw(spark, tables_dir)
+    history = IncidentHistory(spark, scratch_path(spark, "history"))
+    *earlier, last = file_names(raw)
+    if earlier:
+        history.rebuild(raw, earlier)
+    history.fold(raw, last)
+    return history.read()
+
+
+def typed_table_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the typed table three times as files arrive; rows and stored copies after each run."""
+    from emberline.plans.incremental import file_names
+    raw, table = _raw(spark, tables_dir), scratch_path(spark, "typed-table")
+    files, runs = file_names(raw), []
+    for run in (1, 2, 3):
+        arrived = files[:len(files) * run // 3]
+        refresh_silver(raw.where(F.col("file_name").isin(arrived)), table)
+        runs.append((run, read_table(spark, table).count(), len(complete_copies(spark, table))))
+    return spark.createDataFrame(runs, "run int, row_count bigint, stored_copies int")
+
+
+# Times, loads and repaired columns ------------------------------------------------------------
+
+
+def response_time_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response_times(_silver(spark, tables_dir))
+
+
+def battalion_peak_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_load(_silver(spark, tables_dir))
+
+
+def invalid_id_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the typed table with restored ids; beside it stands how many rows were restored and how many were not."""
+    return restore_ids(_raw(spark, tables_dir), scratch_path(spark, "restored-ids"))
+
+
+def incident_date_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident dates read by several formats; the monthly totals are stored with them."""
+    return recover_dates(_raw(spark, tables_dir), scratch_path(spark, "recovered-dates"))
+
+
 # Estimates, samples and models -------------------------------------------------------------
 
 

@@ -1,18 +1,16 @@
-"""Stored tables as Parquet folders, replaced by publishing a new version.
+"""Stored tables as Parquet folders, replaced in full without disturbing readers.
 
-A table is a folder of versions.  Writing never touches the version readers
-use: the new rows go to a fresh version folder, and readers pick the newest
-version whose write committed (Spark leaves ``_SUCCESS`` at job commit).  So
-the old table stays readable until the new one is complete, and a write that
-reads the same table is safe.
+A table has room for two copies, written in turn.  New rows take the place of
+the older copy, never of the one that readers open now, and count once they are
+complete: the number of the run is written beside them last.  So a reader who
+opened the table before a run can finish during it, a write may read the same
+table, a run that fails leaves the table as it was, and storage doesn't grow.
 """
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +18,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v="
+COPIES = ("copy=a", "copy=b")
+#: File in a copy that holds the number of the run that wrote it.
+RUN_FILE = "_run"
 
 
 def input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -137,40 +137,42 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed version of a table, or None when there is none."""
-    if not path_exists(spark, table_dir):
-        return None
-    versions = sorted(
-        name for name, _, is_file in list_dir(spark, table_dir)
-        if not is_file and name.startswith(VERSION_PREFIX)
-    )
-    for name in reversed(versions):
-        if path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            return f"{table_dir}/{name}"
-    return None
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file; empty when there is none."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    file = fs.open(p)
+    try:
+        return bytes(file.readAllBytes()).decode("utf-8")
+    finally:
+        file.close()
+
+
+def complete_copies(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The complete copies of a table by the number of their run."""
+    runs = {f"{table_dir}/{copy}": read_text_file(spark, f"{table_dir}/{copy}/{RUN_FILE}") for copy in COPIES}
+    # The point at the end shows that the number was written in full.
+    return {int(run.removesuffix(".")): copy for copy, run in runs.items() if run.endswith(".")}
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = current_version(spark, table_dir)
-    return spark.read.parquet(version) if version else None
+    """The table as the last complete run left it, or None when there is none."""
+    copies = complete_copies(spark, table_dir.rstrip("/"))
+    return spark.read.parquet(copies[max(copies)]) if copies else None
 
 
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a table in full by writing a new version; returns the stored rows."""
-    spark = df.sparkSession
-    version = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    return spark.read.parquet(version)
+    """Replace a table in full; returns the stored rows."""
+    spark, table_dir = df.sparkSession, table_dir.rstrip("/")
+    copies = complete_copies(spark, table_dir)
+    last = max(copies, default=0)
+    target = next(f"{table_dir}/{c}" for c in COPIES if f"{table_dir}/{c}" != copies.get(last))
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(target)
+    write_text_file(spark, f"{target}/{RUN_FILE}", f"{last + 1}.")
+    return spark.read.parquet(target)
 
 
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
