@@ -17,8 +17,8 @@ What several documents of a batch share is settled there and travels once, so a
 passage that a third of all documents hold makes one row per batch.
 
 Defined results: a null text is empty; rows repeated with one id never count
-against each other; shorter texts lose nothing; columns beside id and text are
-not read.
+against each other, and each loses its own repeats; a null id comes after all
+others; shorter texts lose nothing; columns beside id and text are not read.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ PLACE = np.uint64((1 << 20) - 1)
 #: Bytes of text for each bucket, and the number of buckets that even a small corpus gets.
 BUCKET_BYTES, LEAST_BUCKETS = 24 << 20, 64
 SHALLOW_WORDS = 2
+#: Stands for a null id.
+LAST_ID = (1 << 63) - 1
 MULTIPLIER = 0x9E3779B97F4A7C15
 ROWS = "bucket long, settled boolean, docs binary, grams binary, firsts binary, sizes binary, texts binary"
 NAMES = [part.split()[0] for part in ROWS.split(", ")]
@@ -49,14 +51,14 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, b
     held, size = [], 0
     for batch in batches:
         extras = batch["extra"] if "extra" in batch.schema.names else [None] * len(batch)
-        for doc, text, extra in zip(batch["doc_id"], batch["text"], extras, strict=True):
-            data = text.as_py() or b""
+        for doc, base, text, extra in zip(batch["doc_id"], batch["base"], batch["text"], extras, strict=True):
+            data, base = text.as_py() or b"", base.as_py()
             for at in range(0, max(1, len(data) - LENGTH + 1), STEP_BYTES):
                 part = data[at:at + STEP_BYTES + LENGTH - 1]
                 if size + len(part) > 2 * STEP_BYTES - LENGTH:
                     yield held
                     held, size = [], 0
-                held.append((doc.as_py(), at, part, extra))
+                held.append((doc.as_py(), base + at, part, extra))
                 size += len(part)
     if held:
         yield held
@@ -280,15 +282,24 @@ def repeated_strings(table: pa.Table) -> pa.Table:
                      "found": pa.array([x[1] for x in found], pa.binary())})
 
 
-def removed_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``found``: lists of (start, end) pairs of bytes to remove, as 64-bit integers."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+def placed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` without nulls, ``text`` in bytes, and ``base``: where the text begins among all texts of this id.
+
+    The base comes from the text's hash, as no text is longer than 32 bits can count.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), text.alias("text"),
+                       F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit((1 << 31) - 1)), 32).alias("base"))
+
+
+def removed_spans(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``found``: lists of (start, end) pairs of bytes to remove, counted from the texts' bases."""
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), total // BUCKET_BYTES + 1)
+    buckets = max(LEAST_BUCKETS, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), total // BUCKET_BYTES + 1)
     shared = scratch.store(texts.mapInArrow(anchor_rows(buckets), ROWS).groupBy("bucket")
                            .applyInArrow(shared_anchors, "doc_id long, found binary"))
     known = shared.groupBy("doc_id").agg(F.collect_list("found").alias("extra"))
-    return scratch.store(texts.join(known, "doc_id").select("doc_id", "text", "extra")
+    return scratch.store(texts.join(known, "doc_id").select("doc_id", "base", "text", "extra")
                          .mapInArrow(context_rows(buckets), ROWS).groupBy("bucket")
                          .applyInArrow(repeated_strings, "doc_id long, found binary"))
 
@@ -298,22 +309,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, found in zip(*(batch[c] for c in ("doc_id", "text", "found")), strict=True):
-                data = text.as_py() or b""
-                spans = np.frombuffer(b"".join(found.as_py() or []), np.int64).reshape(-1, 2)
+            for doc, base, text, found in zip(*(batch[c] for c in ("doc_id", "base", "text", "found")), strict=True):
+                data, base = text.as_py(), base.as_py()
+                spans = np.frombuffer(b"".join(found.as_py() or []), np.int64).reshape(-1, 2) - base
+                spans = spans[(spans[:, 0] >= 0) & (spans[:, 0] < len(data))]
                 spans = merged(spans[:, 0], spans[:, 1]).tolist()
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append({"doc_id": doc.as_py(), "n_bytes": len(data), "n_removed": len(data) - len(kept),
+                rows.append({"doc_id": None if doc.as_py() == LAST_ID else doc.as_py(), "n_bytes": len(data), "n_removed": len(data) - len(kept),
                              "n_spans": len(spans), "kept": kept})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                 ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    spans = removed_spans(docs, Scratch(docs.sparkSession, "substrings")).groupBy("doc_id") \
+    texts = placed_texts(docs)
+    spans = removed_spans(texts, Scratch(docs.sparkSession, "substrings")).groupBy("doc_id") \
         .agg(F.collect_list("found").alias("found"))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
-        .join(spans, "doc_id", "left").select("doc_id", "text", "found") \
+    return texts.join(spans, "doc_id", "left").select("doc_id", "base", "text", "found") \
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

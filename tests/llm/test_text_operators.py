@@ -285,3 +285,13 @@ def test_tokens_round_trip(docs, spark, tmp_path):
         row = index[i * 3]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+def test_repeats_in_rows_without_an_id_of_their_own(spark):
+    """Two texts with one id lose only their own repeats, and a null id comes last; texts are made up for the test."""
+    rnd = random.Random(5)
+    a, b, c = ("".join(rnd.choice("abcdefghij ") for _ in range(70)) for _ in range(3))
+    rows = [(1, a), (2, "x" + a), (2, b + "yy"), (2, b + "yy"), (None, b + c), (3, c), (None, None)]
+    got = [(r.doc_id, bytes(r.kept).decode()) for r in substrings.without_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()]
+    want = [(1, a), (2, "x"), (2, b + "yy"), (2, b + "yy"), (None, ""), (3, c), (None, "")]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
