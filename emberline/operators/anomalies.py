@@ -4,10 +4,11 @@ A loss is judged against incidents like it: same primary situation code,
 property use code and damage level.  The level is the worst kind of damage that
 any floor has, from 1 (minimum) to 4 (extreme); it is 0 where all known counts of
 damaged floors are zero, and null where none is known.  Per group the quartiles
-of log10(1 + loss) are estimated with a mergeable quantile sketch; a loss above
-the upper fence (Q3 + k * IQR) of its group is flagged (a group with few losses
-uses the fence of its situation and use, of its situation, or else that of all
-incidents), as are negative, NaN or infinite losses, and losses well above zero
+of log10(1 + loss) over its losses above zero are estimated with a mergeable
+quantile sketch.  A loss above the upper fence (Q3 + k * IQR) is flagged; a
+group's fence is the mean of its own and that of the wider group (situation and
+use, situation, all), its own counting once per loss and the wider one ``prior``
+times.  Flagged are also negative, NaN or infinite losses, and losses well above zero
 on incidents without damaged floors or whose situation code marks no fire damage
 (false alarms and cancelled calls).
 """
@@ -37,7 +38,7 @@ def damage_level(columns: list[str]) -> Column:
     return F.array_max(F.array(F.lit(None).cast("int"), *levels))
 
 
-def loss_anomaly_flags(silver: DataFrame, fence: float = 3.0, min_group: int = 20,
+def loss_anomaly_flags(silver: DataFrame, fence: float = 1.5, prior: int = 20,
                        no_damage_limit: float = 10_000.0) -> DataFrame:
     """One row per flagged loss: id, loss_type, loss, situation and use codes, damage level, reason, fence."""
     base = silver.select(
@@ -50,19 +51,21 @@ def loss_anomaly_flags(silver: DataFrame, fence: float = 3.0, min_group: int = 2
     ).where(F.col("loss").isNotNull())
     finite = ~F.isnan("loss") & (F.abs("loss") != F.lit(float("inf")))
     scaled = F.log10(F.lit(1.0) + F.col("loss"))
-    usable = base.where(finite & (F.col("loss") >= 0)).withColumn("_s", scaled)
+    usable = base.where(finite & (F.col("loss") > 0)).withColumn("_s", scaled)
     quartiles = F.percentile_approx("_s", [0.25, 0.75], 1000)
     groups = (["situation", "property_use", "damage_level"], ["situation", "property_use"], ["situation"], [])
     j = base.alias("b")
     for i, keys in enumerate(groups):
         stats = usable.groupBy("loss_type", *keys).agg(
             F.count(F.lit(1)).alias("_n"), (quartiles[1] + fence * (quartiles[1] - quartiles[0])).alias("_fence"))
-        if keys:
-            stats = stats.where(F.col("_n") >= min_group)
         name = f"s{i}"
         same = [F.col(f"b.{k}").eqNullSafe(F.col(f"{name}.{k}")) for k in ("loss_type", *keys)]
         j = j.join(stats.alias(name), same, "left")
-    upper = F.coalesce(*(f"s{i}._fence" for i in range(len(groups))))
+    *narrower, widest = (f"s{i}" for i in range(len(groups)))
+    upper = F.col(f"{widest}._fence")
+    for group in reversed(narrower):
+        n = F.coalesce(f"{group}._n", F.lit(0))
+        upper = (n * F.coalesce(f"{group}._fence", F.lit(0.0)) + prior * upper) / (n + prior)
     no_damage = F.substring(F.col("b.situation"), 1, 1).isin(list(NO_DAMAGE_PREFIXES))
     loss = F.col("b.loss")
     reason = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from emberline.functions.cleaning import default_key, standardize_nulls, tokens_
 from emberline.spec import INCIDENTS, FeedSpec
 
 
+def conformed_key(spec: FeedSpec = INCIDENTS) -> Column:
+    """The typed key of a raw row."""
+    return conformed_columns(replace(spec, raw_columns=(spec.key,)))[0]
+
+
 def conformed_columns(spec: FeedSpec = INCIDENTS) -> list[Column]:
     """One expression per raw column, cleaned and typed, in raw order."""
     exprs = []

@@ -1,6 +1,7 @@
 """Records that describe the same incident under different ids.
 
 Each record gets match keys that survive spelling and formatting noise: the
+incident with its exposure number, the digits of its id, the
 address in a normal form (case, punctuation, spacing and street-type words
 unified) with the incident date and alarm minute, and the rounded location
 with the alarm minute.  Records sharing any key are linked and linked records
@@ -74,8 +75,10 @@ def match_keys(records: DataFrame) -> DataFrame:
                         F.concat_ws("|", F.lit("a"), address_form("address"), minute))
     by_place = F.when(location("point").isNotNull() & minute.isNotNull(),
                       F.concat_ws("|", F.lit("p"), location("point"), minute))
+    number, exposure = try_bigint("incident_number"), try_bigint("exposure_number")
+    by_number = F.when((number > 0) & exposure.isNotNull(), F.concat_ws("|", F.lit("n"), number, exposure))
     return valid.select("record", F.inline(F.array(
-        F.struct(by_address.alias("value")), F.struct(by_place.alias("value")),
+        F.struct(by_number.alias("value")), F.struct(by_address.alias("value")), F.struct(by_place.alias("value")),
         F.struct(by_digits.alias("value")))))
 
 
@@ -96,7 +99,7 @@ def near_duplicates(raw: DataFrame) -> DataFrame:
     """
     records = raw.select(
         "file_name", "line_no", F.col("id").alias("raw_id"), "address", "alarm_dttm", "point",
-        typed_id(raw).alias("id"),
+        "incident_number", "exposure_number", typed_id(raw).alias("id"),
     ).dropDuplicates(["file_name", "line_no"])
     groups = components(match_keys(records), node="record").where(F.col("component_size") > 1)
     members = records.withColumn("record", record_key()).join(groups, "record")

@@ -5,7 +5,8 @@ FROM (
          list_filter([
            CASE WHEN (incident_date IS NOT NULL AND trim(incident_date, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(incident_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND try_strptime(incident_date, '%Y/%m/%d') IS NOT NULL)) THEN 'bad_date' END,
            CASE WHEN (id IS NULL OR trim(id, ' ') IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') OR NOT (regexp_full_match(id, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(id, ' ') AS BIGINT) IS NOT NULL)) THEN 'bad_id' END,
-           CASE WHEN (incident_number IS NOT NULL AND trim(incident_number, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(incident_number, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(incident_number, ' ') AS BIGINT) IS NOT NULL))
+           CASE WHEN (id IS NOT NULL AND trim(id, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(id, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(id, ' ') AS BIGINT) IS NOT NULL))
+      OR (incident_number IS NOT NULL AND trim(incident_number, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(incident_number, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(incident_number, ' ') AS BIGINT) IS NOT NULL))
       OR (exposure_number IS NOT NULL AND trim(exposure_number, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(exposure_number, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(exposure_number, ' ') AS BIGINT) IS NOT NULL))
       OR (call_number IS NOT NULL AND trim(call_number, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(call_number, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(call_number, ' ') AS BIGINT) IS NOT NULL))
       OR (suppression_units IS NOT NULL AND trim(suppression_units, ' ') NOT IN ('NA', 'None', 'N None', 'N - None', 'N None present', 'N -Not present', 'null', 'UU - Undetermined', '') AND NOT (regexp_full_match(suppression_units, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(suppression_units, ' ') AS BIGINT) IS NOT NULL))

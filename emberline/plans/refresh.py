@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.aggregate import measures
-from emberline.operators.conform import conform_schema
+from emberline.operators.conform import conform_schema, conformed_key
 from emberline.operators.dedup import drop_invalid_key, keep_latest
 from emberline.sources.tables import publish, raw_table, scratch_path
 from emberline.spec import INCIDENTS, FeedSpec
@@ -33,17 +33,30 @@ def stamp(df: DataFrame, column: str, run_ts: datetime) -> DataFrame:
 
 def build_silver(raw: DataFrame, run_ts: datetime | None = None, spec: FeedSpec = INCIDENTS,
                  strict_keys: bool = False) -> DataFrame:
-    """Conform all raw rows and keep the latest row per id (lazy).
+    """Keep the latest raw row per id and conform it (lazy).
 
     With ``strict_keys`` rows whose id is missing or unreadable are dropped
     instead of being collapsed into the shared invalid key.
     """
     if strict_keys:
         spec = replace(spec, invalid_key=None)
-    typed = conform_schema(raw, spec)
-    if strict_keys:
-        typed = drop_invalid_key(typed, spec)
-    return stamp(keep_latest(typed, spec=spec), "silver_loaded_at", run_ts or run_timestamp())
+    return _silver_of(with_typed_key(raw, spec), run_ts, spec)
+
+
+def with_typed_key(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Raw rows beside their typed key, ``_key``; all other columns are typed once the latest rows are known."""
+    return raw.select("*", conformed_key(spec).alias("_key"))
+
+
+def _silver_of(keyed: DataFrame, run_ts: datetime | None, spec: FeedSpec) -> DataFrame:
+    """The typed table of keyed raw rows.
+
+    Only latest rows are typed, after the shuffle, so the costly part is
+    spread over all tasks however few files the raw table has.
+    """
+    valid = drop_invalid_key(keyed, replace(spec, key="_key")) if spec.invalid_key is None else keyed
+    latest = keep_latest(valid, keys=["_key"], spec=spec)
+    return stamp(conform_schema(latest, spec), "silver_loaded_at", run_ts or run_timestamp())
 
 
 def gold_long(silver: DataFrame) -> DataFrame:
@@ -108,22 +121,19 @@ def refresh_silver(raw: DataFrame, silver_dir: str, run_ts: datetime | None = No
     if strict_keys:
         # An id that reads as the shared invalid key is then an id like any other.
         spec = replace(spec, invalid_key=None)
-    typed = conform_schema(raw, spec)
-    obs_in = Observation("typed")
-    typed = typed.observe(
+    obs_raw, obs_in = Observation("raw"), Observation("typed")
+    keyed = with_typed_key(raw.observe(obs_raw, F.count(F.lit(1)).alias("raw")), spec).observe(
         obs_in,
         F.count(F.lit(1)).alias("typed"),
-        F.count_if(F.col(spec.key).eqNullSafe(F.lit(spec.invalid_key))).alias("invalid_id"),
+        F.count_if(F.col("_key").eqNullSafe(F.lit(spec.invalid_key))).alias("invalid_id"),
     )
-    if strict_keys:
-        typed = drop_invalid_key(typed, spec)
-    silver = stamp(keep_latest(typed, spec=spec), "silver_loaded_at", run_ts or run_timestamp())
+    silver = _silver_of(keyed, run_ts, spec)
     obs_out = Observation("silver")
     silver = silver.observe(obs_out, F.count(F.lit(1)).alias("distinct_ids"))
     stored = publish(silver, silver_dir)
     if counts is not None:
         got = obs_in.get
-        counts["raw"] = int(got["typed"])
+        counts["raw"] = int(obs_raw.get["raw"])
         counts["typed"] = int(got["typed"])
         counts["invalid_id"] = int(got["invalid_id"])
         counts["distinct_ids"] = int(obs_out.get["distinct_ids"])

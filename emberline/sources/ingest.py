@@ -26,6 +26,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.sources.landing import BOM, LandingFolderError, list_landing_files, name_differences
 from emberline.sources.tables import Scratch, path_exists
@@ -173,15 +174,18 @@ def literal_path(url: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(url))
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     none = spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(none.columns) if path_exists(spark, path) else none
 
 
+def raw_table_schema(spec: FeedSpec = INCIDENTS) -> StructType:
+    return spec.raw_schema(with_file=True).add(spec.line_column, "long")
+
+
 def read_raw(spark: SparkSession, paths: IngestPaths, spec: FeedSpec = INCIDENTS) -> DataFrame:
     """The raw table: every loaded row, ``file_name``, ``line_no`` and the raw columns."""
-    columns = ", ".join(f"`{c}` string" for c in spec.raw_columns)
-    return _stored(spark, paths.raw, f"{spec.file_column} string, {spec.line_column} bigint, {columns}")
+    return _stored(spark, paths.raw, raw_table_schema(spec)).select(spec.file_column, spec.line_column, *spec.raw_columns)
 
 
 def read_rejected(spark: SparkSession, paths: IngestPaths) -> DataFrame:

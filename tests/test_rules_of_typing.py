@@ -1,5 +1,6 @@
 """Hand-written expectations for typing, comparisons, samples, sharding of names and components."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from emberline.functions.cleaning import parse_date_strict, standardize_nulls, t
 from emberline.operators.anomalies import loss_anomaly_flags
 from emberline.operators.approx import review_sample
 from emberline.operators.compare import doubles_differ
+from emberline.operators.conform import conform_schema
 from emberline.operators.graph import link_components
+from emberline.operators.matching import near_duplicates
 from emberline.operators.position import running_total
+from emberline.operators.quality import split_quarantine
 from emberline.plans.refresh import build_silver, stamp
 from emberline.sources.ingest import literal_path
 from emberline.sources.tables import Scratch
-from emberline.spec import RAW_COLUMNS
+from emberline.spec import RAW_COLUMNS, FeedSpec
 
 
 def values(spark, column, texts):
@@ -79,6 +83,39 @@ def test_losses_are_judged_by_damaged_floors(spark):
         (200, 1, "high_for_group"), (201, 0, "loss_without_damage")}
 
 
+def test_many_zero_losses_do_not_make_small_ones_implausible(spark):
+    """Losses made up for the test: most are zero, and 0.50 is no more than others have."""
+    rows = [(i, 0.0) for i in range(80)] + [(100 + i, 0.4 + i % 5 / 10) for i in range(20)] + [(200, 9e6)]
+    silver = spark.createDataFrame(rows, "id int, estimated_property_loss double").selectExpr(
+        "*", "'111 - Fire' primary_situation", "'400 - Home' property_use", "cast(null as double) estimated_contents_loss")
+    assert [r.id for r in loss_anomaly_flags(silver).collect()] == [200]
+
+
+def test_placeholders_that_read_as_dates_of_the_feed(spark):
+    spec = FeedSpec(raw_columns=("id", "incident_date"), null_tokens=("1900-01-01",), date_format="yyyy-MM-dd")
+    raw = spark.createDataFrame([("1", "1900-01-01"), ("2", "2020-01-01")], "id string, incident_date string")
+    assert [r.incident_date is None for r in conform_schema(raw, spec).orderBy("id").collect()] == [True, False]
+
+
+def test_records_of_one_incident_match_by_its_numbers(spark):
+    """Rows made up for the test: a record came again with an unreadable id, another address and no time."""
+    columns = ("file_name string, line_no int, id string, incident_number string, exposure_number string, "
+               "address string, alarm_dttm string, point string")
+    rows = [("a", 2, "120", "12", "0", "1 Elm St", None, None), ("b", 2, "X", " 12", "00", "9 Oak St", None, None),
+            ("b", 3, "121", "12", "1", "1 Elm St", None, None), ("b", 4, "Y", None, "0", None, None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, columns)).collect()
+    assert sorted((r.file_name, r.line_no, r.group_ids) for r in got) == [("a", 2, 2), ("b", 2, 2)]
+
+
+def test_an_unreadable_id_is_also_a_bad_number(spark):
+    spec = FeedSpec(raw_columns=("id", "incident_date"))
+    raw = spark.createDataFrame([("1", 1, "X1", None), ("1", 2, "NA", None), ("1", 3, "7", "2020")],
+                                "file_name string, line_no int, id string, incident_date string")
+    bad, good = split_quarantine(raw, replace(spec, type_map={"id": "bigint", "incident_date": "date"}))
+    assert {r.line_no: r.reasons for r in bad.collect()} == {1: ["bad_id", "bad_number"], 2: ["bad_id"], 3: ["bad_date"]}
+    assert good.count() == 0
+
+
 def test_paths_with_signs_of_patterns():
     assert literal_path("file:/in/a%20b%5B1%5D.csv") == r"file:/in/a b\[1\].csv"
 
