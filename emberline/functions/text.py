@@ -27,3 +27,17 @@ def normal_form(value: str | None) -> str | None:
 def name_normal_form(values: pd.Series) -> pd.Series:
     """Vectorized :func:`normal_form` (Arrow batches, one call per batch)."""
     return values.map(normal_form, na_action="ignore")
+
+
+def plain_form(value: str | None) -> str | None:
+    """Lower case letters and digits without accents, in words with one space between; null when none is left."""
+    if value is None:
+        return None
+    bare = "".join(c for c in unicodedata.normalize("NFKD", value.casefold()) if not unicodedata.combining(c))
+    return " ".join("".join(c if c.isalnum() else " " for c in bare).split()) or None
+
+
+@F.pandas_udf(T.StringType())
+def text_plain_form(values: pd.Series) -> pd.Series:
+    """Vectorized :func:`plain_form`."""
+    return values.map(plain_form, na_action="ignore")

@@ -299,6 +299,11 @@ def loss_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loss_anomaly_flags(_silver(spark, tables_dir))
 
 
+def desk_report_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.desk_reports import match_reports
+    return match_reports(input_table(spark, tables_dir, "desk_reports"), _raw(spark, tables_dir))
+
+
 def near_duplicate_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from emberline.operators.matching import near_duplicates
     return near_duplicates(_raw(spark, tables_dir))
