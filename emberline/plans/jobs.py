@@ -236,6 +236,25 @@ def typed_table_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(runs, "run int, row_count bigint, stored_copies int")
 
 
+def delivery_withdrawal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tables of all files, then withdraw the lower-median one; the incidents whose row came from it."""
+    from emberline.plans.withdrawal import StoredLayers
+    raw = _raw(spark, tables_dir)
+    layers = StoredLayers(spark, scratch_path(spark, "withdrawal"))
+    layers.load(raw)
+    return layers.withdraw(history.lower_median_file(raw))
+
+
+def month_completion_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.completion import month_completion
+    return month_completion(_raw(spark, tables_dir), _silver(spark, tables_dir), input_table(spark, tables_dir, "landing_files"))
+
+
+def incident_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from emberline.operators.hotspots import hotspots
+    return hotspots(_silver(spark, tables_dir))
+
+
 # Times, loads and repaired columns ------------------------------------------------------------
 
 
