@@ -158,12 +158,24 @@ def shared_anchors(table: pa.Table) -> pa.Table:
                      "found": pa.array([x[1] for x in found], pa.binary())})
 
 
+def heads(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted values begin a run of equal ones."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
 def merged(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The union of intervals as rows of (start, end), in order."""
+    out = np.empty((len(start), 2), np.int64)
+    if not len(start):
+        return out
     order = np.argsort(start, kind="stable")
-    start, reach = start[order], np.maximum.accumulate(end[order]) if len(end) else end
-    new = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]]) if len(start) else np.empty(0, np.int64)
-    return np.stack([start[new], reach[np.r_[new[1:], len(start)][:len(new)] - 1]], axis=1)
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(start[1:] > reach[:-1]) + 1
+    out[0, 0], out[1:len(new) + 1, 0] = start[0], start[new]
+    out[:len(new), 1], out[len(new), 1] = reach[new - 1], reach[-1]
+    return out[:len(new) + 1]
 
 
 def context_rows(buckets: int):
@@ -207,12 +219,13 @@ def context_rows(buckets: int):
 def multikey_sorted(strings: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the strings by their first words, and the group of equal ones that each belongs to.
 
-    Each word of eight bytes is one key of the quicksort; strings alone in
-    their group take no part in the next round.
+    The strings come in the order of their anchors.  Each word of eight bytes
+    is one key of the quicksort; strings alone in their group take no part in
+    the next round.
     """
-    order, group = np.arange(len(strings)), np.zeros(len(strings), np.int64)
-    for key in [gram, *(np.ascontiguousarray(strings[:, 8 * i:8 * i + 8]).view(">u8").ravel().astype(np.uint64)
-                        for i in range(SHALLOW_WORDS))]:
+    order, group = np.arange(len(strings)), np.cumsum(heads(gram)) - 1
+    for i in range(SHALLOW_WORDS):
+        key = np.ascontiguousarray(strings[:, 8 * i:8 * i + 8]).view(">u8").ravel().astype(np.uint64)
         tied = np.flatnonzero(np.bincount(group)[group] > 1)
         inner = np.lexsort((key[order[tied]], group[tied]))
         order[tied] = order[tied[inner]]
@@ -261,13 +274,19 @@ def repeated_strings(table: pa.Table) -> pa.Table:
     text, at = joined(table, "texts", np.uint8, False), np.cumsum(size) - size
     docs, starts = [joined(table, "docs", np.int64, True)], [joined(table, "firsts", np.int64, True)]
     ends = [joined(table, "sizes", np.int64, True)]
+    by_anchor = np.argsort(gram, kind="stable")
+    doc, gram, first, size, before, at = (x[by_anchor] for x in (doc, gram, first, size, before, at))
+    anchor = np.cumsum(heads(gram))
+    windows = np.lib.stride_tricks.sliding_window_view(text, LENGTH) if len(text) >= LENGTH else None
     for distance in range(LENGTH - GRAM + 1):
         # Equal strings have their anchors at equal distances.
         skip = before - distance
         rows = np.flatnonzero((skip >= 0) & (skip <= size - LENGTH))
-        if len(rows) < 2:
+        # A string whose anchor no other one has at this distance has no equal.
+        rows = rows[np.bincount(anchor[rows])[anchor[rows]] > 1] if len(rows) else rows
+        if not len(rows):
             continue
-        strings = text[(at + skip)[rows, None] + np.arange(LENGTH)]
+        strings = windows[(at + skip)[rows]]
         order, group = trie_sorted(strings, *multikey_sorted(strings, gram[rows]))
         own = doc[rows[order]]
         head = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
