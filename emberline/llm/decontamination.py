@@ -10,9 +10,9 @@ case and runs of white space as one space.
 The passages go to the tasks in slices of bounded size, so a large benchmark
 costs more passes over the documents and no more memory.
 
-Passages of fewer than ``MIN_CHARS`` characters have no edit budget and count
-only where they begin and end at a word boundary, as their letters also occur
-inside other words by chance.
+The edit budget is the same share of every passage's length, and short passages
+have shorter q-grams.  A passage too short for a single edit counts only where it
+begins and ends at a word boundary, as its letters also occur inside other words.
 
 Defined results: a null or blank text or passage holds nothing; rows repeated
 with one id are each searched; columns beside id and text are not read.
@@ -31,12 +31,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import input_table
+from emberline.sources.tables import Scratch, input_table
 
-#: Letters of a q-gram, a power of two.
-Q = 8
+#: Letters of a q-gram, powers of two; a passage has the longest that leave it a q-gram beside all edits.
+GRAMS = (8, 4)
 EDIT_SHARE = 0.08
-MIN_CHARS = 50
+#: A passage that an average document holds more often than this by chance is no sign of a leak.
+CHANCE = 1e-6
 SLICE_CHARS = 4_000_000
 #: Places whose runs of words are compared with short passages at once.
 STEP_STARTS = 50_000
@@ -56,12 +57,16 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def gram_hashes(letters: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every run of ``Q`` letters, from those of its halves."""
-    if len(letters) < Q:
+def edit_budget(length: int) -> int:
+    return int(length * EDIT_SHARE)
+
+
+def gram_hashes(letters: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``q`` letters, from those of its halves."""
+    if len(letters) < q:
         return np.empty(0, np.uint64)
     out, width, base = letters.astype(np.uint64), 1, BASE
-    while width < Q:
+    while width < q:
         out = out[:-width] * np.uint64(base) + out[width:]
         width, base = width * 2, base * base % (1 << 64)
     return out
@@ -114,8 +119,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-class ShortPassages:
-    """Benchmark items that are searched verbatim, by the hash of the whole item."""
+class WholePassages:
+    """Benchmark items too short for an edit, searched by the hash of the whole item."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         hashes = np.array([(c * powers(BASE, len(c))).sum(dtype=np.uint64) for _, c in items], np.uint64)
@@ -152,14 +157,12 @@ class ShortPassages:
                         yield item, at, to, 0
 
 
-class Passages:
+class EditedPassages:
     """Benchmark items with their q-grams sorted for lookup."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        plain_items = [(i, c) for i, t in items if len(c := codes(plain(t)))]
-        self.short = ShortPassages([x for x in plain_items if len(x[1]) < MIN_CHARS])
-        self.items = [x for x in plain_items if len(x[1]) >= MIN_CHARS]
-        hashes = [gram_hashes(c) for _, c in self.items]
+    def __init__(self, items: list[tuple[int, np.ndarray]], q: int):
+        self.items, self.q = items, q
+        hashes = [gram_hashes(c, q) for _, c in items]
         self.gram = np.concatenate([*hashes, np.empty(0, np.uint64)])
         self.item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         self.at = np.concatenate([*(np.arange(len(h)) for h in hashes), np.empty(0, np.int64)])
@@ -170,16 +173,14 @@ class Passages:
         self.rest = np.uint64(64 - bits)
         self.slot = np.searchsorted(self.gram >> self.rest, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
         self.filled = self.slot[1:] > self.slot[:-1]
-        self.budget = np.array([int(len(c) * EDIT_SHARE) for _, c in self.items], np.int64)
-        self.need = np.maximum(1, [len(c) - Q + 1 for _, c in self.items] - self.budget * Q) if self.items else self.budget
+        self.budget = np.array([edit_budget(len(c)) for _, c in items], np.int64)
+        self.need = np.array([len(c) - q + 1 for _, c in items], np.int64) - self.budget * q
 
-    def within(self, text: str) -> Iterator[tuple[int, int, int, int]]:
-        """(item, start, end, edits) of each passage that ``text`` holds; places count in plain letters."""
-        letters = codes(plain(text))
-        return chain(self._long_within(letters), self.short.within(letters))
-
-    def _long_within(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        grams = gram_hashes(letters)
+    def within(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item, start, end, edits) of each item that a text holds."""
+        if not self.items:
+            return
+        grams = gram_hashes(letters, self.q)
         slots = (grams >> self.rest).view(np.int64)
         place = np.flatnonzero(self.filled[slots])
         low = self.slot[slots[place]]
@@ -202,9 +203,33 @@ class Passages:
             k, first = key >> 33, (key & (1 << 33) - 1) - (1 << 31)
             width = int(self.budget[k]) + 1
             found = aligned(self.items[k][1], letters, first * width, 2 * width - 1, width - 1)
-            if found and (k, *found[:2]) != last:
-                last = (k, *found[:2])
-                yield self.items[k][0], *found
+            if not found:
+                continue
+            # Neighbouring bands may find one place, with more edits in one of them; the diagonals ascend.
+            if last and (last[0] != k or last[2] <= found[0]):
+                yield self.items[last[0]][0], *last[1:]
+            elif last and last[3] <= found[2]:
+                continue
+            last = (k, *found)
+        if last:
+            yield self.items[last[0]][0], *last[1:]
+
+
+class Passages:
+    """All benchmark items, by the way in which their length lets them be searched."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        groups = {q: [] for q in (*GRAMS, None)}
+        for item, text in items:
+            if n := len(letters := codes(plain(text))):
+                edits = edit_budget(n)
+                groups[next((q for q in GRAMS if edits and n - q + 1 > edits * q), None)].append((item, letters))
+        self.searches = [WholePassages(groups[None]), *(EditedPassages(groups[q], q) for q in GRAMS)]
+
+    def within(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """(item, start, end, edits) of each passage that ``text`` holds; places count in plain letters."""
+        letters = codes(plain(text))
+        return chain.from_iterable(search.within(letters) for search in self.searches)
 
 
 def slices(items: DataFrame) -> Iterator[Broadcast]:
@@ -241,8 +266,31 @@ def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contaminated(input_table(spark, tables_dir, "documents"), input_table(spark, tables_dir, "benchmark"))
 
 
+def telling_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The items that hardly any document would hold by chance, going by how common their words are in all documents.
+
+    Letters of scripts without spaces count as words.
+    """
+    unspaced = "".join(f"\\x{{{first:x}}}-\\x{{{end - 1:x}}}" for first, end in UNSPACED)
+    word = F.lit(rf"[{unspaced}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{unspaced}]]+")
+    scratch = Scratch(docs.sparkSession, "words")
+    of_text = F.explode(F.regexp_extract_all(F.lower("text"), word, F.lit(0))).alias("word")
+    counts = scratch.store(docs.select(of_text).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    share = F.coalesce("n", F.lit(1)) / total
+    expected = F.exp(F.sum(F.log(share))) * total / max(1, docs.count())
+    telling = items.select("text").distinct().select("text", of_text).join(counts, "word", "left") \
+        .groupBy("text").agg(expected.alias("expected")).where(F.col("expected") < CHANCE)
+    found = scratch.store(items.join(telling, "text", "left_semi"))
+    scratch.drop(counts)
+    return found
+
+
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, all columns kept; each row is judged by its own text."""
+    """The documents without benchmark passages that can't be there by chance, all columns kept.
+
+    Each row is judged by its own text.  An item such as a single common word gives no document away.
+    """
 
     def clean(passages: Broadcast) -> Column:
         @F.arrow_udf("boolean")
@@ -253,4 +301,4 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return of(F.col("text"))
 
-    return reduce(DataFrame.where, map(clean, slices(items)), docs)
+    return reduce(DataFrame.where, map(clean, slices(telling_items(docs, items))), docs)

@@ -7,7 +7,7 @@ line are counted exactly, so the decision never rests on an estimate alone.
 
 Defined results: a null site counts as one site; a null text stays null and has
 no lines; blank lines are neither counted nor removed; lines compare without
-white space around them.  Rows repeated with one id are cleaned alike.
+white space around them.  Rows with equal or null ids are cleaned by their own text.
 """
 
 from __future__ import annotations
@@ -42,13 +42,14 @@ def shared_lines(hashes: DataFrame, min_sites: int) -> DataFrame:
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``doc_id``, ``text`` without lines found on ``min_sites`` sites or more, ``n_lines`` and ``n_removed``."""
     scratch = Scratch(docs.sparkSession, "line-hashes")
+    row = F.xxhash64("doc_id", "text").alias("row")
     hashes = scratch.store(docs.select(
-        "doc_id", F.coalesce(F.xxhash64(site), F.lit(0)).alias("site"),
+        row, F.coalesce(F.xxhash64(site), F.lit(0)).alias("site"),
         F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_hash))).alias("line"),
     ).where(F.col("line").isNotNull()))
     shared = scratch.store(shared_lines(hashes.select("site", "line"), min_sites))
-    held = hashes.join(shared, "line").groupBy("doc_id").agg(F.collect_set("line").alias("_shared"))
-    lines = docs.select("doc_id", F.split("text", "\n").alias("_lines")).join(held, "doc_id", "left")
+    held = hashes.join(shared, "line").groupBy("row").agg(F.collect_set("line").alias("_shared"))
+    lines = docs.select("doc_id", row, F.split("text", "\n").alias("_lines")).join(held, "row", "left")
     kept = F.filter("_lines", lambda x: ~F.coalesce(F.array_contains("_shared", line_hash(x)), F.lit(False)))
     full = F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return lines.withColumn("_kept", F.when(F.col("_shared").isNull(), F.col("_lines")).otherwise(kept)).select(

@@ -1,9 +1,10 @@
 """Mixing sources to target weights over fixed-length blocks of words.
 
 The documents of a source, laid end to end, are cut into blocks of equal
-length.  Each source gets as many slots of the mix as its target holds blocks,
-and every slot falls on an output shard by chance, which draws multinomial
-source counts for the shards.  A pseudorandom permutation of the source's block
+length.  Each source gets as many slots of the mix as its target holds blocks.
+The slots of all sources are shuffled by a pseudorandom permutation and cut into
+output shards of equal length, which draws multinomial source counts for the
+shards, given the sources' totals.  A pseudorandom permutation of the source's block
 numbers, a new one for each pass over the source, names the block of a slot, and
 blocks are joined by their number.  All of it is made of DataFrame functions.
 
@@ -75,16 +76,19 @@ def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     sized = targets.where("source_size > 0").select(
         "source", F.ceil(F.col("source_size") / block_words).alias("_blocks"),
         F.floor(F.col("target") / F.col("source_size") * F.ceil(F.col("source_size") / block_words) + 0.5).alias("_slots"))
-    shards = F.ceil(F.sum("_slots").over(Window.partitionBy(F.lit(0))) / SHARD_BLOCKS)
-    chunks = sized.withColumn("_shards", shards).where("_slots > 0").withColumn(
+    everything = Window.partitionBy(F.lit(0))
+    until = everything.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    chunks = sized.select("*", F.sum("_slots").over(everything).alias("_all"),
+                          (F.sum("_slots").over(until) - F.col("_slots")).alias("_before")).where("_slots > 0").withColumn(
         "_from", F.explode(F.expr(f"sequence(0L, _slots - 1, {CHUNK_SLOTS}L)")))
     n = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     chunks = chunks.repartition(n, "source", "_from")
     last = F.least(F.col("_from") + CHUNK_SLOTS, F.col("_slots")) - 1
     slots = chunks.withColumn("slot", F.explode(F.sequence("_from", last)))
     turn = F.floor(F.col("slot") / F.col("_blocks"))
+    place = permuted(F.col("_before") + F.col("slot"), F.col("_all"), F.lit(seed))
     return slots.select(
-        "source", "slot", F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), "_shards").alias("shard"), turn.alias("turn"),
+        "source", "slot", F.floor(place / SHARD_BLOCKS).alias("shard"), turn.alias("turn"),
         permuted(F.col("slot") % F.col("_blocks"), F.col("_blocks"), F.lit(seed), F.col("source"), turn).alias("block"))
 
 

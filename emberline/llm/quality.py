@@ -4,8 +4,9 @@
 range in which a text passes, and ``verdict`` turns the table into a single
 native expression.  No user functions run.
 
-Defined results: a null text has no words; texts with fewer than ``MIN_WORDS``
-words fail; each row is judged on its own, so repeated rows get equal results.
+Stop words are judged only in languages with a list (``lang``, where the documents
+have this column).  Defined results: a null text has no words; texts with fewer than
+``MIN_WORDS`` words fail unless another number is given; each row is judged on its own, so repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from emberline.sources.tables import input_table
 SPACE = r"\x20\x09-\x0D"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Frequent function words of English, French, German and Spanish.
+#: Languages whose frequent function words follow.
+LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in a is that for it as was with be by on not he i this are or his from at which "
     "le la les de des du et en un une que qui dans pour par sur est au aux ce il "
@@ -76,11 +78,13 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (characters in words), n_symbols (``#*$%&|<>``),
     n_stop_words, n_lines (with a word), n_dup_lines (equal to an earlier one)
-    and n_repeat_words (in 3-word windows found at least twice).
+    and n_repeat_words (in 3-word windows found at least twice).  n_stop_words
+    is null for languages without a list.
     """
+    listed = F.col("lang").isin(*LANGUAGES) if "lang" in docs.columns else F.lit(True)
     content = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
-        "doc_id", F.regexp_count(content, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
+        "doc_id", listed.alias("_listed"), F.regexp_count(content, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         F.array_remove(F.split(content, f"[{SPACE}]+"), "").alias("_words"),
         F.filter(F.split(content, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("_lines"),
     )
@@ -91,27 +95,27 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size("_words").cast("long").alias("n_words"),
             F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             F.col("n_symbols").cast("long").alias("n_symbols"),
-            F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
+            F.when(F.col("_listed"), F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS)))).cast("long").alias("n_stop_words"),
             F.size("_lines").cast("long").alias("n_lines"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             F.expr(_COVERED).cast("long").alias("n_repeat_words"),
         )
 
 
-def base_failed() -> Column:
+def base_failed(min_words: int = MIN_WORDS) -> Column:
     """Too few words, or too many of them in repeated windows."""
-    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """True where every rule holds; a ratio of nothing to nothing passes."""
-    held = [F.col(r.part).between(r.low * F.col(r.whole), r.high * F.col(r.whole)) for r in rules]
+    """True where every rule holds; a ratio of nothing to nothing passes, and so does a part that is unknown."""
+    held = [F.coalesce(F.col(r.part).between(r.low * F.col(r.whole), r.high * F.col(r.whole)), F.lit(True)) for r in rules]
     return reduce(lambda a, b: a & b, held, F.lit(True))
 
 
-def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = MIN_WORDS) -> DataFrame:
     """The measures of every document with ``base_failed`` and ``kept``."""
-    return measures(docs).withColumn("base_failed", base_failed()) \
+    return measures(docs).withColumn("base_failed", base_failed(min_words)) \
         .withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
@@ -122,10 +126,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_stop_words", "n_lines")
 
 
-def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents that pass, all columns kept."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text",
+                        *(["lang"] if "lang" in docs.columns else []))
     # A filter moves below a projection and would repeat every measure inside its condition;
     # it does not pass one that reads the partition's number.
-    told = judged(whole, rules).withColumn("_part", F.spark_partition_id())
+    told = judged(whole, rules, min_words).withColumn("_part", F.spark_partition_id())
     return told.where(F.col("kept") & (F.col("_part") >= 0)).select("doc_id.*")

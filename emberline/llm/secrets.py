@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.spans import matches
 from emberline.sources.tables import input_table
 
 
@@ -117,20 +118,14 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", kinds.alias("kinds"))
 
 
-def spans_of(text: str, rule: Rule, number: int) -> Column:
-    """Array of (start, kind, end) in code points, kind being ``number``, of a rule's matches in a column."""
-    pattern = F.lit(rule.pattern)
-    return F.aggregate(
-        F.arrays_zip(F.split(text, rule.pattern).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("hit"),
-                     F.regexp_extract_all(text, pattern, rule.group).alias("value")),
-        F.expr("named_struct('at', 0, 'found', CAST(array() AS array<struct<start: int, kind: int, end: int>>))"),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
-            F.when(F.length(x["value"]) >= rule.length, F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"), F.lit(number).alias("kind"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end")))))
-            .otherwise(acc["found"]).alias("found")),
-        lambda acc: acc["found"])
+def spans_of(text: Column, rule: Rule, number: int) -> Column:
+    """Array of (start, kind, end) in code points, kind being ``number``, of a rule's matches."""
+    def long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["hit"], rule.pattern, rule.group)) >= rule.length
+
+    return F.transform(F.filter(matches(text, rule.pattern), long_enough), lambda match: F.struct(
+        match["start"].alias("start"), F.lit(number).alias("kind"),
+        (match["start"] + F.length(match["hit"])).alias("end")))
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -141,7 +136,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         wanted = F.lit(True)
         if trigram_query(rule.pattern):
             wanted = F.col("doc_id").isNull() | F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
-        told = told.withColumn(f"_found{i}", F.when(wanted, spans_of("text", rule, i)))
+        told = told.withColumn(f"_found{i}", F.when(wanted, spans_of(F.col("text"), rule, i)))
     none = F.expr("CAST(array() AS array<struct<start: int, kind: int, end: int>>)")
     every = F.concat(*[F.coalesce(f"_found{i}", none) for i in range(len(rules))])
     return told.select("doc_id", F.sort_array(every).alias("found"))

@@ -7,7 +7,8 @@ first, then fill these amounts.  Only the table of blocks, whose length is
 bounded by the number of shards, reaches the driver.
 
 Defined results: a null text has no bytes; rows repeated with one id are placed
-alike; documents with a null old shard form an old shard of their own.
+alike; documents with a null old shard form an old shard of their own; columns of
+any name travel in the struct ``doc``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from emberline.sources.tables import Scratch, input_table, scratch_path
 ROW_BYTES = 8
 #: Blocks that a shard of the new size is made of.
 BLOCKS_PER_SHARD = 512
+#: Groups of sources that documents are stored by at first.
+OLD_SHARDS = 96
 
 
 def least_cost_flow(supply: list[int], room: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -86,9 +89,15 @@ def placed(blocks: list[tuple[str, str, int]], shards: int) -> list[tuple[str, s
 
 
 def resharded(docs: DataFrame, old: Column, shards: int) -> DataFrame:
-    """``docs`` with ``size``, the bytes of the row, and ``shard``, its new shard."""
-    sized = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES) \
-        .withColumn("_old", F.coalesce(old.cast("string"), F.lit("")))
+    """``doc``, the row as a struct, ``size``, its bytes, and ``shard``, its new shard.
+
+    The flow is solved on one machine in a time that grows with the number of
+    old shards, so ``old`` should have some hundred values at most.
+    """
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES).alias("size"),
+        F.coalesce(old.cast("string"), F.lit("")).alias("_old"))
     narrow = sized.select("doc_id", "_old", "size")
     totals = narrow.groupBy("_old").agg(F.sum("size").alias("_bytes")).collect()
     grain = max(1, sum(r["_bytes"] for r in totals) // (shards * BLOCKS_PER_SHARD))
@@ -100,23 +109,21 @@ def resharded(docs: DataFrame, old: Column, shards: int) -> DataFrame:
     moves = docs.sparkSession.createDataFrame(
         placed([tuple(r) for r in blocks], shards), "_old string, _block string, shard int")
     # As many rows as blocks, a number bounded above.
-    return sized.withColumn("_block", block).join(F.broadcast(moves), ["_old", "_block"]).select(
-        *docs.columns, "size", "shard")
+    return sized.withColumn("_block", block).join(F.broadcast(moves), ["_old", "_block"]).select("doc", "size", "shard")
 
 
-def write_shards(rows: DataFrame, path: str, files_per_shard: int = 2) -> None:
-    """Write rows to a folder for each ``shard``, spread over some files each."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(files_per_shard))
-    rows.repartition("shard", part).write.partitionBy("shard").parquet(path)
+def write_shards(rows: DataFrame, path: str) -> None:
+    """Write rows to a folder for each ``shard``, in as many files as its bytes ask for."""
+    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal the documents, stored by source, out to 24 shards of equal bytes, and list them as read back."""
+    """Deal the documents, stored by groups of sources, out to 24 shards of equal bytes, and list them as read back."""
     docs = input_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     path = scratch_path(spark, "shards")
-    write_shards(resharded(docs, F.col("source"), 24), path)
-    stored = spark.read.schema("doc_id long, text string, source string, size long, shard int").parquet(path).select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard",
+    write_shards(resharded(docs, F.pmod(F.xxhash64("source"), F.lit(OLD_SHARDS)), 24), path)
+    stored = spark.read.schema("doc struct<doc_id: long, text: string, source: string>, size long, shard int").parquet(path).select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"), "shard",
         F.lit(1).alias("_one"))
     numbered = running_total(stored, Scratch(spark, "slots"), "_one", ["doc_id", "text_crc32"], ["shard"], "slot")
     return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

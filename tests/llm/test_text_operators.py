@@ -137,6 +137,16 @@ def test_mix_tells_the_words_of_each_shard(spark, tmp_path, monkeypatch):
     got = mixing.document_mix(spark, str(tmp_path)).collect()
     assert len(got) == len(rows) and all(sum(s["words"] for s in r.shards) == r.taken for r in got)
     assert len({s["shard"] for r in got for s in r.shards}) > 1 and next(r.shards for r in got if r.doc_id == 8) == []
+    targets = mixing.source_targets(spark.createDataFrame([("a", 1300), ("b", 9000), (None, 70)], "source string, size long"))
+    drawn = mixing.mixed_blocks(targets, block_words=10).groupBy("shard").count().orderBy("shard").collect()
+    assert [r.shard for r in drawn] == [*range(len(drawn))] and {r["count"] for r in drawn[:-1]} == {4} and len(drawn) > 200
+
+
+def test_stop_words_are_judged_where_a_list_exists(spark):
+    # Made up for the test.
+    text = " ".join(f"слово{i} река{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == {1, 3}
 
 
 def test_permutation_hits_every_index_once(spark):
@@ -173,14 +183,39 @@ def test_benchmark_passages_with_and_without_edits(spark, empty):
 def test_short_benchmark_passages_match_whole_words():
     # Questions and texts made up for the test.
     items = [(1, "What is 2+2?"), (2, "Who sails the seven boats  at night"), (3, "ice"), (4, "北京在哪里"), (5, " "), (6, "ICE"),
-             (7, "x" * 49)]
+             (7, "x" * 49), (8, "Name a red bird")]
     known = decontamination.Passages(items)
     texts = {"He asked: 'what is\n2+2?' Then": {(1, 11, 23)}, "A nice price, iced": set(), "On ice.": {(3, 3, 6), (6, 3, 6)},
-             "who sails the seven boats at night": {(2, 0, 34)}, "who sails the seven boat at night": set(),
-             "请问北京在哪里呢": {(4, 2, 7)}, "": set(), "x" * 50: set(), "a " + "x" * 49: {(7, 2, 51)}, "ic": set()}
+             "who sails the seven boats at night": {(2, 0, 34)}, "who sails the seven boat at night": {(2, 0, 33)},
+             "name a rod bird": {(8, 0, 15)}, "name a rod bard": set(),
+             "请问北京在哪里呢": {(4, 2, 7)}, "": set(), "x" * 45: set(), "a " + "x" * 49: {(7, 2, 51)}, "ic": set()}
     for text, want in texts.items():
         found = list(known.within(text))
-        assert {f[:3] for f in found} == want and len(found) == len(want) and all(f[3] == 0 for f in found)
+        assert {f[:3] for f in found} == want and len(found) == len(want), text
+
+
+def test_common_words_in_the_benchmark_give_no_document_away(spark):
+    # Made up for the test.
+    texts = [f"The {w} of the north holds the {w}s, and the {k} ways to it." for k, w in enumerate(["boat", "oak", "elm"] * 30)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, "Now: which heron eats copper wire at dawn?", None])],
+                                 "doc_id long, text string, word string")
+    items = spark.createDataFrame([(1, "The"), (2, "Which heron eats copper wire at dawn?"), (3, "of the"), (4, None), (5, "?!")],
+                                  "item_id long, text string")
+    assert {r.item_id for r in decontamination.contaminated(docs, items).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {*range(90), 91}
+
+
+def test_places_of_edited_passages_are_told_once():
+    """Passages with random edits are found within the budget, each place once; letters are made up for the test."""
+    rnd = random.Random(11)
+    letters = lambda n: "".join(rnd.choice("abcdefghij") for _ in range(n))
+    for size in [*range(13, 60, 3), 90, 150]:
+        passage, budget = letters(size), decontamination.edit_budget(size)
+        text = list(passage)
+        for at in rnd.sample(range(size), budget):
+            text[at] = rnd.choice(["", "z", text[at] + "z"])
+        found = list(decontamination.Passages([(1, passage)]).within(letters(40) + "".join(text) + letters(40)))
+        assert len(found) == 1 and found[0][3] <= budget
 
 
 def test_rows_with_null_or_equal_ids_are_told_apart(spark):
@@ -205,6 +240,8 @@ def test_lines_on_many_sites(spark, empty):
         spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=6).collect()}
     assert got[3].text == "own 3" and (got[3].n_lines, got[3].n_removed) == (3, 2)
     assert got[50].text is None and got[51].text == ""
+    unnamed = spark.createDataFrame([(None, f"own {i}\nShare this page.", f"s{i}") for i in range(6)], "doc_id long, text string, source string")
+    assert {r.text for r in lines.without_shared_lines(unnamed).collect()} == {f"own {i}" for i in range(6)}
     assert lines.without_shared_lines(empty).count() == 0
 
 
@@ -240,13 +277,20 @@ def test_secrets(spark, empty):
     assert secrets.secret_spans(empty).count() == 0
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made-up keys, none of them real.
+    text = " ".join(f"AKIA{k:012d} é" for k in range(30_000))
+    found = secrets.secret_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().found
+    assert [(x.start, x.kind, x.end) for x in found] == [(m.start(), 1, m.end()) for m in re.finditer("AKIA[0-9]+", text)]
+
+
 def test_trigrams_are_necessary():
     assert secrets.trigram_query("[0-9a-f]{32,}") == []
     assert secrets.trigram_query("(?:abcd|xyz)[0-9]") == [[frozenset({"abc", "bcd"}), frozenset({"xyz"})]]
 
 
 def test_shards_are_even(docs):
-    got = sharding.resharded(docs.drop("size", "shard"), F.col("source"), 4).collect()
+    got = sharding.resharded(docs, F.col("source"), 4).select("doc.doc_id", "size", "shard").collect()
     sizes = [sum(r["size"] for r in got if r.shard == s) for s in range(4)]
     assert {r.doc_id: r["size"] for r in got} == {i * 3: len((t or "").encode()) + 8 for i, t in enumerate(TEXTS)}
     longest = max(r["size"] for r in got)
