@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of the tables.  Its result is written before the next stage reads
-it, so a lost executor costs one stage at most.
+it, so a lost executor costs one stage at most, and removed once the next
+result is stored.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from emberline.sources.tables import Scratch, input_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return quality.good_documents(docs)
+    # Short documents are worth keeping; the ratios tell the bad ones among them.
+    return quality.good_documents(docs, min_words=1)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,5 +49,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs = input_table(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, tables_dir))
+        before, docs = docs, scratch.store(stage(spark, docs, tables_dir))
+        scratch.drop(*[before] if id(before) in scratch.made else [])
     return docs
