@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import publish
+from emberline.sources.tables import Scratch, publish
 
 LABEL = "battalion"
 
@@ -60,10 +60,10 @@ class LookupModel:
     tables: dict[str, DataFrame]
     fallback: DataFrame
 
-    def save(self, path: str) -> None:
-        for name, table in self.tables.items():
-            publish(table, f"{path}/{name}")
-        publish(self.fallback, f"{path}/_fallback")
+    def save(self, path: str) -> LookupModel:
+        """Store the model; the one returned reads the stored tables."""
+        return LookupModel({name: publish(table, f"{path}/{name}") for name, table in self.tables.items()},
+                           publish(self.fallback, f"{path}/_fallback"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         out = rows
@@ -96,12 +96,13 @@ def impute_battalion(silver: DataFrame, model_dir: str | None = None,
     The model is trained on 80% of the labelled ids and scored on the other
     20%; the same model fills in the missing battalions.
     """
-    rows = featurize(silver)
+    # Every lookup table, the test and the predictions read these rows.
+    rows = Scratch(silver.sparkSession, "features").store(featurize(silver))
     labelled = rows.where(F.col(LABEL).isNotNull())
     train_rows, test_rows = split_ids(labelled, 0.2, seed)
     model = train(train_rows)
     if model_dir:
-        model.save(model_dir)
+        model = model.save(model_dir)
     scored = model.predict(test_rows)
     accuracy = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),

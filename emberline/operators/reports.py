@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.cleaning import try_bigint
 from emberline.operators.position import with_position
 
+#: Values of a list that a Parquet scan looks up one by one.
+PUSHED_VALUES = 10
+
 
 def smallest_keys(silver: DataFrame, n: int = 10, key: str = "id") -> DataFrame:
     """The ``n`` smallest distinct keys (top-k, no global sort)."""
@@ -26,6 +31,17 @@ def filter_key_in(df: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     return df.join(F.broadcast(ids.select(key)), key, "left_semi").select(*df.columns)
 
 
+def stored_rows_of(stored: DataFrame, ids: list[int], key: str = "id") -> DataFrame:
+    """Rows of a stored table whose key is in a short list, found by the files' statistics and bloom filters.
+
+    The list becomes part of the scan's filter, so row groups without any of
+    the keys are not read; longer lists suit ``filter_key_in``.
+    """
+    # Parquet tests the values of longer lists by their range alone.
+    parts = [F.col(key).isin(ids[i:i + PUSHED_VALUES]) for i in range(0, len(ids), PUSHED_VALUES)]
+    return stored.where(reduce(lambda a, b: a | b, parts, F.lit(False)))
+
+
 def filter_cast_key_in(raw: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     """Raw rows whose text key reads as an integer in the list, so ``007`` matches 7."""
     lookup = F.broadcast(ids.select(F.col(key).alias("_key")))

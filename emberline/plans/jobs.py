@@ -33,9 +33,9 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_key_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the ten smallest ids plus id 0."""
-    silver = _silver(spark, tables_dir)
-    return reports.filter_key_in(silver, reports.lookup_ids(silver))
+    """Typed rows of the ten smallest ids plus id 0, looked up in a typed table that is stored for lookups."""
+    silver = publish(_silver(spark, tables_dir), scratch_path(spark, "silver-by-id"), lookup_key="id")
+    return reports.stored_rows_of(silver, [r["id"] for r in reports.lookup_ids(silver).collect()])
 
 
 def filter_cast_key_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,13 +162,21 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(copies[max(copies)]) if copies else None
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a table in full; returns the stored rows."""
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+            lookup_key: str | None = None) -> DataFrame:
+    """Replace a table in full; returns the stored rows.
+
+    With ``lookup_key`` rows are stored in the order of this column, with bloom
+    filters on it, so that a lookup by key reads few row groups.
+    """
     spark, table_dir = df.sparkSession, table_dir.rstrip("/")
     copies = complete_copies(spark, table_dir)
     last = max(copies, default=0)
     target = next(f"{table_dir}/{c}" for c in COPIES if f"{table_dir}/{c}" != copies.get(last))
-    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(target)
+    if lookup_key:
+        df = df.repartitionByRange(lookup_key).sortWithinPartitions(lookup_key)
+    options = {f"parquet.bloom.filter.enabled#{lookup_key}": "true"} if lookup_key else {}
+    df.write.mode("overwrite").options(**options).partitionBy(*(partition_by or [])).parquet(target)
     write_text_file(spark, f"{target}/{RUN_FILE}", f"{last + 1}.")
     return spark.read.parquet(target)
 
