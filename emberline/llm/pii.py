@@ -141,7 +141,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(
             ":", F.get(F.lit(KINDS), x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
 
-    numbers = [F.size(F.filter("found", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{f.kind}") for i, f in enumerate(FORMS)]
+    def number(kind: int) -> Column:
+        # A second parameter of the lambda would be the element's place in the array.
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+
+    numbers = [number(i).alias(f"n_{f.kind}") for i, f in enumerate(FORMS)]
     known = F.filter("found", lambda x: x["kind"] < len(FORMS))
     return personal_data(input_table(spark, tables_dir, "documents")).select(
         "doc_id", *numbers, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -40,6 +40,13 @@ def test_known_forms(spark):
     assert pii.personal_data(df.limit(0)).count() == 0
 
 
+def test_numbers_of_each_kind(spark, tmp_path):
+    texts = [None, "10.0.0.1 and 10.0.0.2", f"a@b.org, c@d.org, {CARD}", f"+1 (017) 555-7713 or {CARD} or 10.0.0.1 or 10.0.0.2 or 10.0.0.3"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in pii.document_personal_data(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 0, 0, 0), 1: (0, 2, 0, 0), 2: (2, 0, 1, 0), 3: (0, 3, 1, 1)}
+
+
 def test_contexts_find_unknown_identifiers(spark):
     """Known forms after "reach me" teach that what follows is personal, also for a pass number."""
     taught = [(i, f"Please reach me {x} today") for i, x in enumerate(
