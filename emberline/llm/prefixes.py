@@ -147,7 +147,9 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, width:
     # The root is a prefix of every conversation.
     roots = ids.select("conv_id", F.lit(0).cast("long").alias("depth"), F.lit(ROOT).alias("node"), F.lit(None).cast("binary").alias("above"),
                        F.lit(0).cast("long").alias("before"), F.col("turnless").alias("last"))
-    shared = told.where("NOT alone").select(*roots.columns).unionByName(roots)
+    # A crowded sketch may doubt a prefix whose parent is proven to be one conversation's; that parent isn't grouped.
+    shared = told.where("NOT alone").withColumn("above", F.when(~F.col("above_alone"), F.col("above"))) \
+        .select(*roots.columns).unionByName(roots)
 
     # Owners: where a conversation starts to own nodes, the text before that, and whether it owns the node of its end.
     grouped = shared.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.min("depth").alias("depth"),

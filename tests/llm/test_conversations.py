@@ -92,9 +92,9 @@ def tree(sequences: dict[int, list[tuple[str, str]]]) -> list[tuple]:
                    hashlib.sha256(ends(n).encode()).hexdigest()) for n, m in members.items())
 
 
-@pytest.mark.parametrize("width", [1, 1 << 16])
+@pytest.mark.parametrize("width", [1, 300, 1 << 16])
 def test_prefix_tree(spark, width):
-    """A sketch of one cell proves nothing, so all prefixes are then grouped."""
+    """A sketch of one cell proves nothing, so all prefixes are then grouped; a crowded one proves some."""
     rnd = random.Random(2)
     sequences = {c: [(rnd.choice(["user", "assistant", ""]), rnd.choice(["a", "bé", "", "long text"])) for _ in range(rnd.randrange(6))]
                  for c in range(-5, 120)}
