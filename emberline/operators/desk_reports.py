@@ -15,6 +15,8 @@ more places than there are edits.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,14 @@ from pyspark.sql import functions as F
 from emberline.functions.cleaning import clock_seconds
 from emberline.functions.text import text_plain_form
 from emberline.operators.conform import conform_schema
+from emberline.sources.tables import Scratch
 from emberline.spec import INCIDENTS, FeedSpec
 
 MAX_EDITS = 2
 CLOSE, SAME_PLACE = 120, 7200
 FIELDS = ("address", "alarm_dttm", "exposure_number")
+#: What decides whether a report and an incident fit.
+SITUATION = ("place", "second", "exposure_number")
 
 
 def comparable(typed: DataFrame, key: str) -> DataFrame:
@@ -82,19 +87,25 @@ def match_reports(reports: DataFrame, raw: DataFrame, spec: FeedSpec = INCIDENTS
     address or alarm.
     """
     desk = replace(spec, raw_columns=("report_id", *FIELDS), invalid_key=None)
-    told = comparable(conform_schema(reports, desk).withColumn("report_id", F.col("report_id").cast("bigint")), "report_id")
-    incidents = comparable(conform_schema(raw, replace(spec, raw_columns=(spec.key, *FIELDS))).where(F.col(spec.key) != spec.invalid_key), spec.key) \
-        .select(F.col(spec.key).alias("incident_id"), *[F.col(c).alias(f"i_{c}") for c in ("place", "second", "exposure_number")])
-    near = told.withColumn("span", F.explode(reached_spans(F.col("second"), CLOSE))).select("*", F.inline(possible_pieces(F.col("place")))).join(
+    scratch = Scratch(raw.sparkSession, "desk-reports")
+    told = scratch.store(comparable(conform_schema(reports, desk).withColumn("report_id", F.col("report_id").cast("bigint")), "report_id"))
+    asked = told.select(*SITUATION).distinct()
+    incidents = comparable(conform_schema(raw, replace(spec, raw_columns=(spec.key, *FIELDS))).where(F.col(spec.key) != spec.invalid_key), spec.key)
+    incidents = scratch.store(incidents.groupBy(*SITUATION).agg(F.min(spec.key).alias("incident_id"))).select(
+        "incident_id", *[F.col(c).alias(f"i_{c}") for c in SITUATION])
+    # A row becomes many with its pieces, which no estimate of sizes sees: neither side may be sent whole to every task.
+    near = asked.withColumn("span", F.explode(reached_spans(F.col("second"), CLOSE))).select("*", F.inline(possible_pieces(F.col("place")))).hint("merge").join(
         incidents.select("*", time_span(F.col("i_second"), CLOSE).alias("span"), F.inline(own_pieces(F.col("i_place")))),
         ["span", "length", "number", "piece"])
-    same = told.withColumn("span", F.explode(reached_spans(F.col("second"), SAME_PLACE))).join(
+    same = asked.withColumn("span", F.explode(reached_spans(F.col("second"), SAME_PLACE))).hint("merge").join(
         incidents.select("*", time_span(F.col("i_second"), SAME_PLACE).alias("span"), F.col("i_place").alias("place")), ["span", "place"])
     edits, apart = F.levenshtein("place", "i_place", MAX_EDITS), F.abs(F.col("second") - F.col("i_second"))
     columns = [c for c in near.columns if c not in ("span", "length", "number", "piece")]
     pairs = near.select(columns).unionByName(same.select(columns)) \
         .where(F.coalesce(F.col("exposure_number") == F.col("i_exposure_number"), F.lit(True))) \
-        .select("report_id", F.struct(edits.alias("edits"), apart.alias("seconds_apart"), "incident_id").alias("fit")) \
+        .select(*SITUATION, F.struct(edits.alias("edits"), apart.alias("seconds_apart"), "incident_id").alias("fit")) \
         .where(((F.col("fit.edits") >= 0) & (F.col("fit.seconds_apart") <= CLOSE)) | ((F.col("fit.edits") == 0) & (F.col("fit.seconds_apart") <= SAME_PLACE)))
-    best = pairs.groupBy("report_id").agg(F.min("fit").alias("fit"))
-    return reports.select("report_id").join(best, "report_id", "left").select("report_id", "fit.incident_id", "fit.edits", "fit.seconds_apart")
+    best = pairs.groupBy(*SITUATION).agg(F.min("fit").alias("fit")).select(*[F.col(c).alias(f"a_{c}") for c in SITUATION], "fit")
+    alike = reduce(and_, [F.col(c).eqNullSafe(F.col(f"a_{c}")) for c in SITUATION])
+    answers = told.join(best, alike).groupBy("report_id").agg(F.min("fit").alias("fit"))
+    return reports.select("report_id").join(answers, "report_id", "left").select("report_id", "fit.incident_id", "fit.edits", "fit.seconds_apart")

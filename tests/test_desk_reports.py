@@ -61,3 +61,13 @@ def test_short_and_damaged_addresses(spark):
             for i in range(300)]
     reports = [(i, damaged(rnd.choice(words)), time(), rnd.choice([None, "0", "NA"])) for i in range(200)] + [(900, None, time(), "0"), (901, "ab", "NA", "0")]
     compare(spark, spark.createDataFrame(reports, "report_id bigint, address string, alarm_dttm string, exposure_number string"), raw_rows(spark, rows))
+
+
+def test_address_pieces_are_not_sent_whole_to_every_task(spark):
+    """Even of few reports; how many pieces there are shows only when they are formed.  The reports are made up for the test."""
+    reports = spark.createDataFrame([(1, "12 Oak St", "2024/01/05 01:00:00 PM", "0")], "report_id long, address string, alarm_dttm string, exposure_number string")
+    raw = raw_rows(spark, [{"id": i, "address": "12 Oak Street" if i == "7" else "12 Oak St", "alarm_dttm": "2024/01/05 01:00:30 PM"} for i in ("9", "7", "8")])
+    matched = match_reports(reports, raw)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "span" in line]
+    assert [tuple(r) for r in matched.collect()] == [(1, 8, 0, 30)]
