@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emberline.operators.conform import conform_schema
 from emberline.operators.dedup import keep_latest
 from emberline.operators.history import per_file_versions, version_columns
+from emberline.operators.upsert import upsert
 from emberline.sources.buckets import BucketedTable, RunLog
 from emberline.sources.tables import Scratch, path_exists
 from emberline.spec import INCIDENTS, FeedSpec
@@ -23,7 +24,7 @@ def incident_versions(typed: DataFrame, spec: FeedSpec = INCIDENTS) -> DataFrame
     """All versions from all typed rows: a file begins one when it changes the content of the id's kept row."""
     order = Window.partitionBy(spec.key).orderBy(spec.file_column)
     changed = per_file_versions(typed, spec).where(F.col("prev_file").isNull() | ~F.col("prev").eqNullSafe(F.col("_version")))
-    content = [c for c in version_columns(typed, spec) if c != spec.key]
+    content = [F.col(f"_version.{c}") for c in version_columns(typed, spec) if c != spec.key]
     return changed.select(spec.key, F.row_number().over(order).alias("version"), F.col(spec.file_column).alias("from_file"),
                           F.lead(spec.file_column).over(order).alias("until_file"), *content)
 
@@ -74,19 +75,21 @@ class IncidentHistory:
         scratch = Scratch(self.spark, "history")
         spec = self.spec
         fresh = scratch.store(keep_latest(conform_schema(raw.where(F.col(spec.file_column) == F.lit(file)), spec), spec=spec))
-        buckets = self.current.touched(fresh)
         content = [c for c in version_columns(fresh, spec) if c != spec.key]
         new = fresh.select(F.col(spec.key).alias("_key"), F.struct(*content).alias("_new"))
-        stored = self.current.read(self.spark, buckets)
+        stored = self.current.read(self.spark, self.current.touched(fresh))
         if stored is None:
             stored = incident_versions(fresh, spec).limit(0)
-        differs = F.col("_key").isNotNull() & (F.col(spec.key).isNull() | ~F.struct(*content).eqNullSafe(F.col("_new")))
-        both = scratch.store(stored.join(new, F.col(spec.key) == F.col("_key"), "full").withColumn("_begins", differs))
-        both.where(F.col("_begins") & F.col(spec.key).isNotNull()).select(stored.columns).drop("until_file") \
-            .write.mode("overwrite").parquet(f"{self.closed}/until_file={file}")
-        begun = both.where("_begins").select(
-            F.col("_key").alias(spec.key), (F.coalesce("version", F.lit(0)) + 1).alias("version"), F.lit(file).alias("from_file"),
-            F.lit(None).cast("string").alias("until_file"), "_new.*")
-        self.current.replace(both.where("NOT _begins").select(stored.columns).unionByName(begun))
+        # Only the file's own ids are set beside their current versions; all other rows stay where they are.
+        known = scratch.store(stored.join(new, F.col(spec.key) == F.col("_key")).withColumn(
+            "_ends", ~F.struct(*content).eqNullSafe(F.col("_new"))))
+        ended = known.where("_ends")
+        ended.select(stored.columns).drop("until_file").write.mode("overwrite").parquet(f"{self.closed}/until_file={file}")
+        first = new.join(known.select(spec.key), F.col(spec.key) == F.col("_key"), "left_anti").withColumn("version", F.lit(0))
+        begun = scratch.store(ended.select("_key", "_new", "version").unionByName(first).select(
+            F.col("_key").alias(spec.key), (F.col("version") + 1).alias("version"), F.lit(file).alias("from_file"),
+            F.lit(None).cast("string").alias("until_file"), "_new.*"))
+        changed = self.current.read(self.spark, self.current.touched(begun))
+        self.current.replace(upsert(stored if changed is None else changed, begun, [spec.key]))
         self.log.finish(file)
         scratch.drop_all()

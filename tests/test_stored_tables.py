@@ -71,3 +71,15 @@ def test_history_gives_every_past_state(spark, odd):
     late = IncidentHistory(spark, late.closed.removesuffix("/closed"))
     late.fold(raw, files[-1])
     assert rows(late.read(), want.columns) == rows(want)
+
+
+def test_a_file_without_changes_rewrites_no_current_version(spark, odd):
+    # The rows of one file, sent again under a later name.
+    raw = input_table(spark, odd, "incident_rows")
+    first = file_names(raw)[0]
+    once = raw.where(F.col("file_name") == first)
+    history = IncidentHistory(spark, scratch_path(spark, "history"))
+    history.fold(once, first)
+    before = sorted(history.current.read(spark).inputFiles()), rows(history.read())
+    history.fold(once.withColumn("file_name", F.lit("zz.csv")), "zz.csv")
+    assert (sorted(history.current.read(spark).inputFiles()), rows(history.read())) == before
