@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.cleaning import default_key, standardize_nulls, try_bigint
 from emberline.operators.graph import components
+from emberline.sources.tables import Scratch
 from emberline.spec import INVALID_ID
 
 # Street-type words and their short forms, as written in addresses.
@@ -40,7 +41,7 @@ def address_form(c: str) -> Column:
     for word, short in STREET_WORDS.items():
         v = F.regexp_replace(v, rf"\b{word}\b", short)
     v = F.trim(F.regexp_replace(v, r"\s+", " "))
-    return F.when(v != "", v)
+    return F.nullif(v, F.lit(""))
 
 
 def alarm_minute(c: str) -> Column:
@@ -66,20 +67,16 @@ def id_digits(c: str) -> Column:
     return F.when(digits != "", F.regexp_replace(digits, "^0+(?=.)", ""))
 
 
-def match_keys(records: DataFrame) -> DataFrame:
-    """(record, value) pairs: every match key of every record."""
-    valid = records.withColumn("record", record_key())
+def match_keys() -> Column:
+    """Every match key that a record has, as one array; a key with a missing part is null and left out."""
     minute = alarm_minute("alarm_dttm")
-    by_digits = F.when(id_digits("raw_id").isNotNull(), F.concat_ws("|", F.lit("d"), id_digits("raw_id")))
-    by_address = F.when(address_form("address").isNotNull() & minute.isNotNull(),
-                        F.concat_ws("|", F.lit("a"), address_form("address"), minute))
-    by_place = F.when(location("point").isNotNull() & minute.isNotNull(),
-                      F.concat_ws("|", F.lit("p"), location("point"), minute))
     number, exposure = try_bigint("incident_number"), try_bigint("exposure_number")
-    by_number = F.when((number > 0) & exposure.isNotNull(), F.concat_ws("|", F.lit("n"), number, exposure))
-    return valid.select("record", F.inline(F.array(
-        F.struct(by_number.alias("value")), F.struct(by_address.alias("value")), F.struct(by_place.alias("value")),
-        F.struct(by_digits.alias("value")))))
+
+    def key(kind: str, *parts: Column) -> Column:
+        return F.concat(F.lit(kind), *[x for p in parts for x in (F.lit("|"), p.cast("string"))])
+    return F.array_compact(F.array(
+        F.when(number > 0, key("n", number, exposure)), key("a", address_form("address"), minute),
+        key("p", location("point"), minute), key("d", id_digits("raw_id"))))
 
 
 def typed_id(raw: DataFrame) -> Column:
@@ -97,12 +94,15 @@ def near_duplicates(raw: DataFrame) -> DataFrame:
     file_name, line_no, raw_id, id (typed), match_group (the group's first
     record) and group_ids (distinct identities in the group).
     """
-    records = raw.select(
+    scratch = Scratch(raw.sparkSession, "matching")
+    records = scratch.store(raw.select(
         "file_name", "line_no", F.col("id").alias("raw_id"), "address", "alarm_dttm", "point",
         "incident_number", "exposure_number", typed_id(raw).alias("id"),
-    ).dropDuplicates(["file_name", "line_no"])
-    groups = components(match_keys(records), node="record").where(F.col("component_size") > 1)
-    members = records.withColumn("record", record_key()).join(groups, "record")
+    ).dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "raw_id", "id", match_keys().alias("keys")).where(F.size("keys") > 0))
+    # Records with the same keys, as most that were delivered again, are one node of the graph: the first of them.
+    nodes = scratch.store(records.groupBy("keys").agg(F.min(record_key()).alias("record")))
+    groups = components(nodes.select("record", F.explode("keys").alias("value")), node="record")
+    members = records.join(nodes.join(groups, "record").select("keys", "component"), "keys")
     # An incident identity: the typed id, or the raw text when the id is unreadable.
     identity = F.when(F.col("id") != -1, F.col("id").cast("string")).otherwise(
         F.concat(F.lit("raw:"), F.coalesce("raw_id", F.lit(""))))

@@ -6,11 +6,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from emberline.functions.cleaning import parse_date_strict, standardize_nulls, try_bigint, try_double
+from emberline.operators import matching
 from emberline.operators.anomalies import loss_anomaly_flags
 from emberline.operators.approx import review_sample
 from emberline.operators.compare import doubles_differ
 from emberline.operators.conform import conform_schema
-from emberline.operators.graph import link_components
+from emberline.operators.graph import components, link_components
 from emberline.operators.matching import near_duplicates
 from emberline.operators.position import running_total
 from emberline.operators.quality import split_quarantine
@@ -107,6 +108,17 @@ def test_records_of_one_incident_match_by_its_numbers(spark):
     assert sorted((r.file_name, r.line_no, r.group_ids) for r in got) == [("a", 2, 2), ("b", 2, 2)]
 
 
+def test_records_delivered_again_are_one_node_of_the_graph(spark, monkeypatch):
+    """Rows made up for the test: two ids of one incident, each delivered in fifty files."""
+    seen = []
+    monkeypatch.setattr(matching, "components", lambda edges, node: seen.append(edges.select(node).distinct().count()) or components(edges, node))
+    got = near_duplicates(spark.range(100).selectExpr(
+        "format_string('f%02d', id div 2) file_name", "id % 2 line_no", "if(id % 2 = 0, '120', 'X7') id", "'12' incident_number",
+        "'0' exposure_number", "'1 Elm St' address", "string(null) alarm_dttm", "string(null) point"))
+    assert {(r.match_group, r.group_ids) for r in got.collect()} == {("f00:000000000000", 2)} and got.count() == 100
+    assert seen == [2]
+
+
 def test_an_unreadable_id_is_also_a_bad_number(spark):
     spec = FeedSpec(raw_columns=("id", "incident_date"))
     raw = spark.createDataFrame([("1", 1, "X1", None), ("1", 2, "NA", None), ("1", 3, "7", "2020")],
