@@ -80,7 +80,8 @@ def parsed_records(records: DataFrame, columns: list[str], header: list[str], sp
 
     ``line_no`` is the record's number; the header is 1.  Records of one split
     are contiguous and in order within a scan partition, so the splits' sizes
-    (one small row each) are enough to number them.
+    (one small row each) are enough to number them.  Only these rows are sent to
+    every task; the records stay where they are, however many there are.
     """
     names = [F.regexp_replace(c, f"^{BOM}", "") if i == 0 else F.col(c) for i, c in enumerate(columns)]
     is_header = reduce(lambda a, b: a & b, [n.eqNullSafe(F.lit(h)) for n, h in zip(names, header, strict=True)])
@@ -91,9 +92,9 @@ def parsed_records(records: DataFrame, columns: list[str], header: list[str], sp
     splits = stored.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.min_by("_names", "_row").alias("_names"))
     order = Window.partitionBy("file_path").orderBy("_block")
-    places = splits.select("file_path", "_block", "_first", F.first("_names").over(order).alias("conforms"),
-                           (F.sum("_n").over(order) - F.col("_n")).alias("_before"))
-    return stored.drop("_names").join(places, ["file_path", "_block"]).withColumn(
+    places = scratch.store(splits.select("file_path", "_block", "_first", F.first("_names").over(order).alias("conforms"),
+                                         (F.sum("_n").over(order) - F.col("_n")).alias("_before")))
+    return stored.drop("_names").join(F.broadcast(places), ["file_path", "_block"]).withColumn(
         spec.line_column, F.col("_before") + F.col("_row") - F.col("_first") + 1).drop("_block", "_row", "_before", "_first")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from emberline.sources import ingest, landing
 from emberline.sources.recovery import read_recovered, recover_drifted_files
-from emberline.sources.tables import scratch_path
+from emberline.sources.tables import Scratch, scratch_path
 from emberline.spec import CsvDialect, FeedSpec
 
 TWO = FeedSpec(raw_columns=("k", "v_w"), type_map={}, key="k")
@@ -142,6 +142,25 @@ def test_ingest_reports_what_it_does_not_load(spark):
     assert ingest.read_raw(spark, paths, TWO).where("file_name = 'later.csv'").select("k", "v_w").collect() == [("1", "3")]
 
 
+def test_records_are_numbered_without_a_shuffle(spark, tmp_path):
+    write(f"{tmp_path}/a.csv", "k,v w\n1,2\n3,4\n")
+    write(f"{tmp_path}/b.csv", "k,v w\n5,6\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    # As with a table too large to be sent to every task.
+    spark.conf.set(key, "-1")
+    scratch = Scratch(spark, "numbered")
+    try:
+        records = spark.read.schema(ingest.record_schema(["k", "v_w"])).options(**ingest.record_options(TWO)).csv(str(tmp_path))
+        parsed = ingest.parsed_records(records.select("*", "_metadata"), ["k", "v_w"], ["k", "v w"], TWO, scratch)
+        assert "hashpartitioning" not in parsed._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.file_name, r.line_no, r.k) for r in parsed.where("conforms").collect()) == [
+            ("a.csv", 1, "k"), ("a.csv", 2, "1"), ("a.csv", 3, "3"), ("b.csv", 1, "k"), ("b.csv", 2, "5")]
+    finally:
+        spark.conf.set(key, before)
+        scratch.drop_all()
+
+
 def test_feeds_with_dialects_share_the_raw_table(spark):
     root = scratch_path(spark, "feeds-test")
     for feed, sep in {"commas": ",", "tabs": "\t", "pipes": "|"}.items():
