@@ -4,8 +4,8 @@ A file stream over the landing folder remembers, in its checkpoint, which
 files it has already taken, so each run loads only new files: a rerun adds
 nothing, an edited file is not reloaded and a copy under a new name is.
 
-Each batch parses its files once, headers included, into an intermediate table.
-From there the rows of files with the right header go to the raw table.  The
+Each batch parses its files once, headers included, into an intermediate table;
+a file without line breaks inside values is read in splits by many tasks.  From there the rows of files with the right header go to the raw table.  The
 other files are reported as rejected, and so are files without any record.
 Records with a wrong number of fields are reported as broken instead of loaded.
 
@@ -35,6 +35,7 @@ from emberline.spec import INCIDENTS, FeedSpec
 BATCH_COLUMN = "ingest_batch"
 BROKEN = "_broken"
 FILES = "file_name string, conforms boolean"
+LANDED = "path string, modificationTime timestamp, length long, content binary"
 REJECTED = "file_name string, reason string, header array<string>, file_path string"
 BROKEN_RECORDS = "file_name string, line_no bigint, record string"
 
@@ -75,6 +76,33 @@ def record_options(spec: FeedSpec) -> dict[str, str | bool]:
     return {**spec.csv.reader_options(), "header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN}
 
 
+def undivided_files(spark: SparkSession, files: list[str], spec: FeedSpec) -> set[str]:
+    """The files among these, by encoded path, of which one task has to read the whole.
+
+    They are those with a line that is not a record of its own or that the
+    reader of single lines takes otherwise: a quote stays open, or it
+    holds a carriage return or nothing but white space.
+    """
+    csv = spec.csv
+    if csv.escape != csv.quote or csv.encoding.upper() != "UTF-8":
+        return set(files)
+    line, quote, ends = F.col("value"), re.escape(csv.quote), re.escape(csv.delimiter)
+    unquoted = F.regexp_replace(F.replace(line, F.lit(csv.quote * 2), F.lit("")), f"(?<=^|{ends}){quote}[^{quote}]*+{quote}(?={ends}|$)", "")
+    odd = (F.contains(line, F.lit(csv.quote)) & F.contains(unquoted, F.lit(csv.quote))) | F.contains(line, F.lit("\r")) \
+        | line.rlike(r"^[\x00-\x20]+$")
+    lines = spark.read.option("lineSep", "\n").text([literal_path(f) for f in files])
+    return {r[0] for r in lines.where(odd).select("_metadata.file_path").distinct().collect()}
+
+
+def read_records(spark: SparkSession, files: list[str], columns: list[str], spec: FeedSpec) -> DataFrame:
+    """All records of CSV files, given by encoded path, with ``_metadata``; large files are split where their lines allow it."""
+    whole = undivided_files(spark, files, spec) if spec.csv.multi_line else set()
+    reader = spark.read.schema(record_schema(columns)).options(**record_options(spec))
+    parts = [reader.option("multiLine", multi_line).csv([literal_path(f) for f in some]).select("*", "_metadata")
+             for multi_line, some in ((True, [f for f in files if f in whole]), (False, [f for f in files if f not in whole])) if some]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def parsed_records(records: DataFrame, columns: list[str], header: list[str], spec: FeedSpec, scratch: Scratch) -> DataFrame:
     """Store the records of CSV files, numbered within their file, with ``conforms``: whether the file has this header.
 
@@ -117,9 +145,12 @@ def header_of(record: list[str], spec: FeedSpec) -> Column:
 
 def load_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, csv_header: list[str], spec: FeedSpec) -> None:
     """Parse the files of one batch and sort their records into the tables."""
-    scratch = Scratch(batch.sparkSession, "landed")
+    spark = batch.sparkSession
+    scratch = Scratch(spark, "landed")
     columns = list(spec.raw_columns)
-    records = parsed_records(batch, columns, csv_header, spec, scratch)
+    # The paths go to the reader, which lists its files on Spark's driver anyway.
+    files = sorted(r[0] for r in batch.collect())
+    records = parsed_records(read_records(spark, files, columns, spec), columns, csv_header, spec, scratch)
     write_records(records.where("conforms"), paths, batch_id, spec)
     heads = records.where(F.col(spec.line_column) == 1).select(
         F.col(spec.file_column).alias("file_name"), "conforms", "file_path", header_of(columns, spec).alias("header"))
@@ -145,10 +176,11 @@ def ingest_new_files(spark: SparkSession, paths: IngestPaths, csv_header: list[s
     # A file stream that meets such a name reads files twice.
     if wrong := listed.where(F.col("file_name").rlike(r"[\[\]{}*?\\]")).first():
         raise LandingFolderError(f"rename {wrong.file_name}: its name holds signs of a search pattern")
-    reader = spark.readStream.schema(record_schema(list(spec.raw_columns))).options(**record_options(spec), maxFileAge=max_file_age)
+    # The stream only tells which files are new; their content is read by the batch.
+    reader = spark.readStream.format("binaryFile").schema(LANDED).option("maxFileAge", max_file_age)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.csv(paths.landing).select("*", "_metadata")
+    stream = reader.load(paths.landing).select("_metadata.file_path")
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, paths, csv_header, spec))
         .option("checkpointLocation", paths.checkpoint)

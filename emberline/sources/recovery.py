@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.ingest import (BROKEN, IngestPaths, literal_path, parsed_records, read_rejected, record_options,
-                                      record_schema, write_records)
+from emberline.sources.ingest import BROKEN, IngestPaths, parsed_records, read_records, read_rejected, write_records
 from emberline.sources.tables import Scratch, list_dir, path_exists
 from emberline.spec import INCIDENTS, FeedSpec
 
@@ -43,8 +42,7 @@ def recover_drifted_files(spark: SparkSession, paths: IngestPaths, spec: FeedSpe
     shapes = judged.where("recovered").groupBy("columns").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("columns").collect()
     for number, (names, files) in enumerate(shapes):
         places = [f"_c{i}" for i in range(len(names))]
-        records = spark.read.schema(record_schema(places)).options(**record_options(spec)).csv([literal_path(f) for f in files])
-        parsed = parsed_records(records, places, [""] * len(places), spec, scratch)
+        parsed = parsed_records(read_records(spark, files, places, spec), places, [""] * len(places), spec, scratch)
         place = dict(zip(names, places, strict=True))
         named = [F.col(place[c]).alias(c) if c in place else F.lit(None).cast("string").alias(c) for c in spec.raw_columns]
         write_records(parsed.select(spec.file_column, spec.line_column, BROKEN, *named), paths, f"recovered-{run}-{number}", spec)

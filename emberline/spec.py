@@ -98,9 +98,8 @@ LINE_COLUMN = "line_no"
 class CsvDialect:
     """How a feed writes its CSV files.
 
-    ``multi_line`` reads line breaks inside quoted values.  Each file is then
-    read by one task, so turn it off for feeds of very large files without
-    such values.  ``escape`` stands before a quote inside a quoted value.
+    ``multi_line`` reads line breaks inside quoted values.  The ingest then looks
+    for such values first, and only files that have some are read by one task each.  ``escape`` stands before a quote inside a quoted value.
     """
 
     delimiter: str = ","

@@ -161,6 +161,33 @@ def test_records_are_numbered_without_a_shuffle(spark, tmp_path):
         scratch.drop_all()
 
 
+def test_only_files_with_odd_lines_are_read_whole(spark, tmp_path):
+    """Files made up for the test; those named whole hold something that a reader of single lines takes otherwise."""
+    texts = {"plain": 'k,v w\n1,"a ""b"", c"\n"",""\n2,\n"""x","y"""\n\n', "whole_break": 'k,v w\n1,"a\nb"\n',
+             "whole_inch": 'k,v w\n5",a,"two\nlines",6",b\n', "marked": '\ufeff"k",v w\n', "whole_return": "k,v w\r\n1,2\r\n",
+             "whole_blank": "k,v w\n \t\n"}
+    for name, text in texts.items():
+        write(f"{tmp_path}/{name}.csv", text)
+    files = [f"file://{tmp_path}/{name}.csv" for name in texts]
+    whole = ingest.undivided_files(spark, files, TWO)
+    assert {f.split("/")[-1] for f in whole} == {f"{name}.csv" for name in texts if name.startswith("whole")}
+
+
+def test_a_large_file_is_split_and_numbered(spark, tmp_path):
+    write(f"{tmp_path}/a.csv", '\ufeff"k",v w\n' + "".join(f'{i},"v, {i}"\n' for i in range(2000)))
+    key, scratch = "spark.sql.files.maxPartitionBytes", Scratch(spark, "split")
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        records = ingest.read_records(spark, [f"file://{tmp_path}/a.csv"], ["k", "v_w"], TWO)
+        assert records.rdd.getNumPartitions() > 4
+        parsed = ingest.parsed_records(records, ["k", "v_w"], ["k", "v w"], TWO, scratch).where("conforms AND line_no > 1")
+        assert sorted((r.line_no, r.k, r.v_w) for r in parsed.collect()) == [(i + 2, str(i), f"v, {i}") for i in range(2000)]
+    finally:
+        spark.conf.set(key, before)
+        scratch.drop_all()
+
+
 def test_feeds_with_dialects_share_the_raw_table(spark):
     root = scratch_path(spark, "feeds-test")
     for feed, sep in {"commas": ",", "tabs": "\t", "pipes": "|"}.items():
